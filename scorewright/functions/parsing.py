@@ -109,8 +109,8 @@ def parse_lines(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``valid`` (never null), user, team, score and event_time.
 
     The steps are separate projections so that each sub-expression is evaluated once
-    per row; Catalyst keeps them apart rather than copying an expensive expression
-    into every column that uses it.
+    per row, and the result comes out of a Generate so that Catalyst cannot copy the
+    parse into a filter pushed below it.
     """
     kept = [F.col(c) for c in keep]
     fields = df.select(*kept, split_fields(F.col(line)).alias("_f"))
@@ -123,11 +123,14 @@ def parse_lines(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
     values = texts.select(*kept, "_f", integer_value(F.col("_st")).alias("_s"), integer_value(F.col("_mt")).alias("_ms"))
     typed = values.select(*kept, "_f", "_s", epoch_millis_to_time(F.col("_ms")).alias("_t"))
     valid = F.col("_f").isNotNull() & F.col("_s").isNotNull() & F.col("_t").isNotNull()
-    return typed.select(*kept, valid.alias("valid"), F.col("_f"), F.col("_s"), F.col("_t")).select(
+    result = F.struct(
         *kept,
-        "valid",
-        F.when(F.col("valid"), F.col("_f")[0]).alias("user"),
-        F.when(F.col("valid"), F.col("_f")[1]).alias("team"),
-        F.when(F.col("valid"), F.col("_s")).alias("score"),
-        F.when(F.col("valid"), F.col("_t")).alias("event_time"),
+        valid.alias("valid"),
+        F.when(valid, F.col("_f")[0]).alias("user"),
+        F.when(valid, F.col("_f")[1]).alias("team"),
+        F.when(valid, F.col("_s")).alias("score"),
+        F.when(valid, F.col("_t")).alias("event_time"),
     )
+    # A one-row Generate: later filters on `valid` stay above it instead of being
+    # rewritten in terms of the parse expressions below.
+    return typed.select(F.inline(F.array(result)))

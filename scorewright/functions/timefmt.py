@@ -22,7 +22,7 @@ DEFAULT_STOP_MIN = "2100-01-01-00-00"
 DEFAULT_WINDOW_MINUTES = 60
 
 # Exact shape of a minute bound: four-digit year, then 1-2 digit fields joined by single dashes.
-MINUTE_BOUND_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}$"
+MINUTE_BOUND_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}\z"
 WINDOW_LABEL_FORMAT = "yyyy-MM-dd HH:mm:ss'.000'"
 
 
@@ -43,7 +43,7 @@ def minute_bound(text: Column) -> Column:
 
 def parse_minute_bound(text: str) -> _dt.datetime:
     """Driver-side check of a job parameter; raises ValueError on a malformed bound."""
-    if not re.fullmatch(MINUTE_BOUND_TEXT, text):
+    if not re.fullmatch(MINUTE_BOUND_TEXT.replace("\\z", "$"), text):
         raise ValueError(f"bad minute bound {text!r}; expected year-month-day-hour-minute")
     y, mo, d, h, mi = (int(p) for p in text.split("-"))
     return _dt.datetime(y, mo, d, h, mi, tzinfo=_dt.timezone.utc)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -17,6 +17,29 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` from the session, or, only
+    when it is unset (a local test session), a new local folder that is then set."""
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the reliable checkpoint folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan, so the input is not
+    scanned and parsed once per branch, and so lost executors recompute from the
+    checkpoint rather than from the raw input.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for checkpoints, stream state and written tables.
 
@@ -24,15 +47,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     session). Only when that is unset, as in a local test session, a new local folder is
     made and set as the checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+    base = checkpoint_root(spark)
     path = os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
     return path
 
