@@ -58,8 +58,7 @@ def users_on_several_teams(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@pandas_udf("string")
-def fold_name(names: pd.Series) -> pd.Series:
+def fold_names(names: pd.Series) -> pd.Series:
     """Strip surrounding white space, NFC-normalise, then apply full Unicode case folding."""
     return names.map(lambda s: unicodedata.normalize("NFC", s.strip()).casefold())
 
@@ -71,7 +70,7 @@ def user_name_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
     as an Arrow-batched pandas UDF over distinct names only, never per event.
     """
     names = line_events(spark, folder).groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    folded = names.withColumn("folded", fold_name(F.col("user")))
+    folded = names.withColumn("folded", pandas_udf(fold_names, "string")(F.col("user")))
     return (
         folded.groupBy("folded")
         .agg(F.array_sort(F.collect_list("user")).alias("names"), F.sum("n").alias("events"))
