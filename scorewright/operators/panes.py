@@ -76,7 +76,7 @@ def file_arrival() -> Arrival:
     )
 
 
-def with_clock(events: DataFrame, arrival: Arrival, clock_start: Column | None = None) -> DataFrame:
+def add_clock(events: DataFrame, arrival: Arrival, clock_start: Column | None = None) -> DataFrame:
     """Add ``clock``: the latest event time among events that arrived strictly earlier."""
     coarse = arrival.clock_chunk if arrival.clock_chunk is not None else arrival.chunk
     return prior_max(events, arrival.columns, coarse, "event_time", "clock", clock_start)
@@ -124,14 +124,21 @@ def team_panes(
     clock_end: Column | None = None,
     state: DataFrame | None = None,
     close_all: bool = True,
+    with_clock: bool = True,
 ) -> TeamPanes:
     """Team panes of ``events`` (team, score, event_time and the arrival columns).
 
     ``state`` and ``clock_start`` carry counts and the clock from earlier input.
     ``close_all`` emits the ON_TIME pane of every open window (end of input); otherwise
-    only windows whose end the clock ``clock_end`` has reached are closed.
+    only windows whose end the clock ``clock_end`` has reached are closed. Without
+    ``with_clock`` (input replayed in event-time order) every event is on time.
     """
-    classified = materialize(classify(with_clock(events, arrival, clock_start), window_minutes, lateness_minutes))
+    clocked = (
+        add_clock(events, arrival, clock_start)
+        if with_clock
+        else events.withColumn("clock", F.lit(None).cast("timestamp"))
+    )
+    classified = materialize(classify(clocked, window_minutes, lateness_minutes))
     batch = classified.groupBy(*TEAM_KEY).agg(
         F.max("window_end").alias("window_end"),
         F.count_if(F.col("status") == ON_TIME).alias("b_on_n"),

@@ -8,14 +8,20 @@ from scorewright.operators.ingest import parse_events, with_parsed
 from scorewright.sources import tables
 
 
-def line_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid landed lines: path, line_no, user, team, score, event_time."""
-    return parse_events(tables.score_lines(spark, folder), "line", ["path", "line_no"])
+def line_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+    """Valid landed lines: ``keep`` columns plus user, team, score, event_time.
 
+    Pass only the columns a query uses: they travel through the parse, so unused ones
+    would still be read from the scan.
+    """
+    return parse_events(tables.score_lines(spark, folder), "line", list(keep))
 
-def message_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid stream messages: message_id, publish_time, user, team, score, event_time."""
-    return parse_events(tables.score_messages(spark, folder), "data", ["message_id", "publish_time"])
+
+def message_events(
+    spark: SparkSession, folder: str, keep: tuple[str, ...] = ("message_id", "publish_time")
+) -> DataFrame:
+    """Valid stream messages: ``keep`` columns plus user, team, score, event_time."""
+    return parse_events(tables.score_messages(spark, folder), "data", list(keep))
 
 
 def parsed_lines(spark: SparkSession, folder: str, keep: list[str]) -> DataFrame:

@@ -28,7 +28,8 @@ def message_team_panes(
     spark: SparkSession, folder: str, window_minutes: int = 60, lateness_minutes: int = 120
 ) -> P.TeamPanes:
     """Team panes of the message stream in publish-time order, end of input closing all windows."""
-    return P.team_panes(message_events(spark, folder), P.message_arrival(), window_minutes, lateness_minutes)
+    ev = message_events(spark, folder)
+    return P.team_panes(ev, P.message_arrival(), window_minutes, lateness_minutes)
 
 
 def leader_board_team_panes(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def leader_board_team_panes(spark: SparkSession, folder: str) -> DataFrame:
 
 def leader_board_user_panes(spark: SparkSession, folder: str, every: int = 10) -> DataFrame:
     """A user's running total at every 10th message in publish-time order."""
-    return P.user_panes(message_events(spark, folder), P.message_arrival(), every).panes
+    return P.user_panes(message_events(spark, folder, ("publish_time",)), P.message_arrival(), every).panes
 
 
 def stream_team_panes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def stream_user_score_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_user_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Current total per user over every message: the last row of the changelog."""
-    return message_events(spark, folder).groupBy("user").agg(F.sum("score").alias("total_score"))
+    return message_events(spark, folder, ()).groupBy("user").agg(F.sum("score").alias("total_score"))
 
 
 def team_window_latest_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,12 +136,13 @@ def user_latest_pane_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_panes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Replay of the user leaderboard over landed lines in event-time order."""
-    return P.user_panes(line_events(spark, folder), P.event_time_arrival()).panes
+    return P.user_panes(line_events(spark, folder, ()), P.event_time_arrival()).panes
 
 
 def team_panes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Replay of the team leaderboard over landed lines in event-time order: nothing is late,
     so each window has its EARLY panes and one ON_TIME pane."""
-    ev = line_events(spark, folder)
-    # In event-time order the clock never passes a window before its last event arrives.
-    return _labelled(P.team_panes(ev, P.event_time_arrival(), 60, 0).panes)
+    ev = line_events(spark, folder, ())
+    # In event-time order the clock never passes a window before its last event arrives,
+    # so every event is on time and no clock is needed.
+    return _labelled(P.team_panes(ev, P.event_time_arrival(), 60, 0, with_clock=False).panes)

@@ -49,7 +49,7 @@ def users_on_several_teams(spark: SparkSession, folder: str) -> DataFrame:
     Events are first reduced to distinct (user, team) pairs with counts, so the per-user
     list is built from a handful of pairs, never from the user's events.
     """
-    pairs = line_events(spark, folder).groupBy("user", "team").agg(F.count(F.lit(1)).alias("n"))
+    pairs = line_events(spark, folder, ()).groupBy("user", "team").agg(F.count(F.lit(1)).alias("n"))
     return (
         pairs.groupBy("user")
         .agg(F.array_sort(F.collect_list("team")).alias("teams"), F.sum("n").alias("events"))
@@ -69,7 +69,7 @@ def user_name_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
     Folding needs Unicode normalisation and full case folding, which Spark lacks; it runs
     as an Arrow-batched pandas UDF over distinct names only, never per event.
     """
-    names = line_events(spark, folder).groupBy("user").agg(F.count(F.lit(1)).alias("n"))
+    names = line_events(spark, folder, ()).groupBy("user").agg(F.count(F.lit(1)).alias("n"))
     folded = names.withColumn("folded", pandas_udf(fold_names, "string")(F.col("user")))
     return (
         folded.groupBy("folded")
@@ -103,7 +103,7 @@ def team_table_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_users_per_team_day(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct users and events per (team, UTC day)."""
-    ev = line_events(spark, folder)
+    ev = line_events(spark, folder, ())
     return ev.groupBy("team", F.to_date(window_start(F.col("event_time"), 1440)).alias("day")).agg(
         F.count_distinct("user").alias("users"), F.count(F.lit(1)).alias("events")
     )
@@ -112,7 +112,7 @@ def active_users_per_team_day(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_users_per_team_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per (team, UTC day): fixed memory per group,
     no shuffle of distinct pairs."""
-    ev = line_events(spark, folder)
+    ev = line_events(spark, folder, ())
     return ev.groupBy("team", F.to_date(window_start(F.col("event_time"), 1440)).alias("day")).agg(
         F.approx_count_distinct("user", rsd).alias("users_estimate")
     )
@@ -124,7 +124,7 @@ def event_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000
     ``percentile_approx`` keeps a bounded sketch per team and merges partial sketches,
     so a hot team costs no more memory than any other.
     """
-    ev = message_events(spark, folder)
+    ev = message_events(spark, folder, ("publish_time",))
     delay = (F.unix_micros("publish_time") - F.unix_micros("event_time")) / F.lit(1e6)
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     return (

@@ -23,18 +23,18 @@ def keyed_sum(events: DataFrame, *keys) -> DataFrame:
 
 def user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All-time total per user (exact text) over valid landed lines."""
-    return keyed_sum(line_events(spark, folder), "user")
+    return keyed_sum(line_events(spark, folder, ()), "user")
 
 
 def team_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All-time total per team (exact text) over valid landed lines."""
-    return keyed_sum(line_events(spark, folder), "team")
+    return keyed_sum(line_events(spark, folder, ()), "team")
 
 
 def user_team_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Events and total per (user, team): how a player's score splits across teams."""
     return (
-        line_events(spark, folder)
+        line_events(spark, folder, ())
         .groupBy("user", "team")
         .agg(F.count(F.lit(1)).alias("events"), F.sum("score").alias("total_score"))
         .select("user", "team", "events", "total_score")
@@ -43,7 +43,7 @@ def user_team_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_totals_7min(spark: SparkSession, folder: str) -> DataFrame:
     """Team totals per 7-minute epoch-aligned window, which does not divide an hour."""
-    ev = line_events(spark, folder)
+    ev = line_events(spark, folder, ())
     return (
         ev.groupBy("team", window_start(F.col("event_time"), 7).alias("window_start"))
         .agg(F.sum("score").alias("total_score"))
@@ -58,24 +58,24 @@ def team_totals_7min(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Team totals per UTC day, any year."""
-    ev = line_events(spark, folder)
+    ev = line_events(spark, folder, ())
     return keyed_sum(ev, "team", window_start(F.col("event_time"), 1440).alias("window_start"))
 
 
 def user_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Total per user per 60-minute window, over all of the user's teams."""
-    ev = line_events(spark, folder)
+    ev = line_events(spark, folder, ())
     return keyed_sum(ev, "user", window_start(F.col("event_time"), 60).alias("window_start"))
 
 
 def message_user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All-time total per user over every valid message, once per message id, however late."""
-    return keyed_sum(message_events(spark, folder), "user")
+    return keyed_sum(message_events(spark, folder, ()), "user")
 
 
 def message_team_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Team totals and event counts per 60-minute event-time window over valid messages."""
-    ev = message_events(spark, folder)
+    ev = message_events(spark, folder, ())
     return (
         ev.groupBy("team", window_start(F.col("event_time"), 60).alias("ws"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum("score").alias("total_score"))
