@@ -80,16 +80,22 @@ def prior_max(
     arrived together and do not see each other. ``chunk`` is a coarse function of the
     arrival columns (for example the minute of a publish time). ``start`` is a value seen
     before this input (streaming state), or NULL.
+
+    Two passes: the per-chunk maxima (a small aggregate whose prefix maximum runs over
+    one row per chunk), and one window pass partitioned by chunk that ranks arrivals and
+    takes the maximum over strictly lower ranks.
     """
-    arrivals = df.groupBy(*arrival).agg(F.max(value).alias("_m")).withColumn("_chunk", chunk)
-    per_chunk = arrivals.groupBy("_chunk").agg(F.max("_m").alias("_cm"))
+    staged = df.withColumn("_chunk", chunk)
+    per_chunk = staged.groupBy("_chunk").agg(F.max(value).alias("_cm"))
     # One row per chunk, ordered globally: its size grows with the time span, not the data.
     chunk_prior = per_chunk.select(
         "_chunk", F.max("_cm").over(Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("_pc")
     )
-    within = Window.partitionBy("_chunk").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    seen = [F.col("_pc"), F.max("_m").over(within)]
+    by_arrival = Window.partitionBy("_chunk").orderBy(*arrival)
+    earlier = Window.partitionBy("_chunk").orderBy("_r").rangeBetween(Window.unboundedPreceding, -1)
+    ranked = staged.withColumn("_r", F.dense_rank().over(by_arrival))
+    local = ranked.withColumn("_lm", F.max(value).over(earlier))
+    seen = [F.col("_pc"), F.col("_lm")]
     if start is not None:
         seen.append(start)
-    clocks = arrivals.join(chunk_prior, "_chunk").select(*arrival, F.greatest(*seen).alias(name))
-    return df.join(clocks, arrival)
+    return local.join(chunk_prior, "_chunk").withColumn(name, F.greatest(*seen)).drop("_chunk", "_r", "_lm", "_pc")
