@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from scorewright.functions.timefmt import window_start
+from scorewright.operators.ingest import with_parsed
 from scorewright.plans.inputs import line_events, message_events
 from scorewright.sources import tables
 
@@ -138,3 +139,57 @@ def event_delay_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000
             F.col("q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def retry_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-landed file (path ending ``-retry.csv``): its original, landing times, line
+    counts, how many lines repeat the original word for word at the same line number, and
+    the valid score the copy adds a second time to every total.
+
+    Only the retry files' lines and their originals' lines meet, in an equi-join on
+    (original path, line number); the rest of the table is filtered out at the scan.
+    """
+    files = tables.score_files(spark, folder).select("path", "landed_at")
+    retries = files.filter(F.col("path").endswith("-retry.csv")).select(
+        "path",
+        F.regexp_replace("path", r"-retry\.csv$", ".csv").alias("original_path"),
+        F.col("landed_at").alias("retry_landed_at"),
+    )
+    lines = tables.score_lines(spark, folder)
+    copy = parsed_copy_lines(lines.join(retries.select("path"), "path", "left_semi"))
+    originals = lines.join(retries.select(F.col("original_path").alias("path")), "path", "left_semi")
+    matched = copy.join(
+        originals.select(F.col("path").alias("original_path"), "line_no", F.col("line").alias("original_line")),
+        ["original_path", "line_no"],
+        "left",
+    )
+    per_copy = matched.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("line") == F.col("original_line")).alias("matching_lines"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("score"))), F.lit(0)).alias("repeated_score"),
+    )
+    original_counts = originals.groupBy(F.col("path").alias("original_path")).agg(
+        F.count(F.lit(1)).alias("original_lines")
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        retries.join(files.select(F.col("path").alias("original_path"), F.col("landed_at").alias("original_landed_at")), "original_path", "left")
+        .join(per_copy, "path", "left")
+        .join(original_counts, "original_path", "left")
+        .select(
+            "path",
+            "original_path",
+            "original_landed_at",
+            "retry_landed_at",
+            F.coalesce("original_lines", zero).alias("original_lines"),
+            F.coalesce("lines", zero).alias("lines"),
+            F.coalesce("matching_lines", zero).alias("matching_lines"),
+            F.coalesce("repeated_score", zero).alias("repeated_score"),
+        )
+    )
+
+
+def parsed_copy_lines(lines: DataFrame) -> DataFrame:
+    """Lines of retry copies with their original path and parse."""
+    parsed = with_parsed(lines, "line", ["path", "line_no", "line"])
+    return parsed.withColumn("original_path", F.regexp_replace("path", r"-retry\.csv$", ".csv"))

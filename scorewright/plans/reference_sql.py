@@ -218,3 +218,28 @@ STREAM_USER_SCORE_CHANGELOG_SQL = (
     + """SELECT "user", CAST(row_number() OVER w - 1 AS BIGINT) AS pane_index, CAST(sum(score) OVER w AS BIGINT) AS total_score
 FROM ev WINDOW w AS (PARTITION BY "user" ORDER BY publish_time, event_time, score ROWS UNBOUNDED PRECEDING)"""
 )
+
+RETRY_COPIES_SQL = (
+    "WITH "
+    + LINES_CTE
+    + """,
+retries AS (
+  SELECT path, regexp_replace(path, '-retry\\.csv$', '.csv') AS original_path, landed_at AS retry_landed_at
+  FROM score_files WHERE ends_with(path, '-retry.csv')),
+copy AS (
+  SELECT r.path, count(p.path) AS lines,
+         count(o.line) FILTER (WHERE o.line = p.line) AS matching_lines,
+         sum(p.score) FILTER (WHERE p.valid) AS repeated_score
+  FROM retries r JOIN lines_parsed p ON p.path = r.path
+  LEFT JOIN score_lines o ON o.path = r.original_path AND o.line_no = p.line_no
+  GROUP BY r.path)
+SELECT r.path, r.original_path,
+       CAST(f.landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS original_landed_at,
+       CAST(r.retry_landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS retry_landed_at,
+       CAST((SELECT count(*) FROM score_lines s WHERE s.path = r.original_path) AS BIGINT) AS original_lines,
+       CAST(coalesce(c.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(c.matching_lines, 0) AS BIGINT) AS matching_lines,
+       CAST(coalesce(c.repeated_score, 0) AS BIGINT) AS repeated_score
+FROM retries r LEFT JOIN score_files f ON f.path = r.original_path
+LEFT JOIN copy c ON c.path = r.path"""
+)

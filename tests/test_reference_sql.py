@@ -35,6 +35,7 @@ PAIRS = {
     "duplicate_lines": (quality.duplicate_lines, R.DUPLICATE_LINES_SQL),
     "republished_messages": (quality.republished_messages, R.REPUBLISHED_MESSAGES_SQL),
     "team_table_duplicates": (quality.team_table_duplicates, R.TEAM_TABLE_DUPLICATES_SQL),
+    "retry_copies": (quality.retry_copies, R.RETRY_COPIES_SQL),
     "active_users_per_team_day": (quality.active_users_per_team_day, R.ACTIVE_USERS_PER_TEAM_DAY_SQL),
     "clock_skewed_messages": (quality.clock_skewed_messages, R.CLOCK_SKEWED_MESSAGES_SQL),
     "user_panes_batch": (leaderboard.user_panes_batch, R.USER_PANES_BATCH_SQL),
