@@ -42,7 +42,7 @@ def minute_bound(text: Column) -> Column:
 
 
 def parse_minute_bound(text: str) -> _dt.datetime:
-    """Driver-side check of a job parameter; raises ValueError on a malformed bound."""
+    """Check of a job parameter before the job runs; raises ValueError on a malformed bound."""
     if not re.fullmatch(MINUTE_BOUND_TEXT.replace("\\z", "$"), text):
         raise ValueError(f"bad minute bound {text!r}; expected year-month-day-hour-minute")
     y, mo, d, h, mi = (int(p) for p in text.split("-"))

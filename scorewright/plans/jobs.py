@@ -75,7 +75,7 @@ def hourly_team_scores(
 ) -> DataFrame:
     """Team totals per epoch-aligned window for events strictly between two minute bounds.
 
-    Bounds are checked on the driver first; a malformed one raises. Events exactly on a
+    Bounds are checked before the job starts; a malformed one raises. Events exactly on a
     bound are dropped, and edge windows are partial: windows align to the epoch, not to
     the start bound.
     """

@@ -1,4 +1,4 @@
-"""The six-event golden input of the original jobs, and window-edge cases."""
+"""A six-event example with known totals per user, team, window and pane; window-edge cases."""
 
 import datetime as dt
 
@@ -8,7 +8,7 @@ from scorewright.operators import panes as P
 from scorewright.operators.ingest import parse_events
 from scorewright.plans.jobs import hourly_team_scores, request_bounds, request_team_scores, user_report_lines
 
-GOLDEN = [
+SIX_EVENTS = [
     "user1_team1,team1,18,1447686663000,2015-11-16 15:11:03.921",
     "user1_team1,team1,18,1447690263000,2015-11-16 16:11:03.921",
     "user2_team2,team2,2,1447690263000,2015-11-16 16:11:03.955",
@@ -24,7 +24,7 @@ def _events(spark, lines):
 
 
 def test_user_score(spark):
-    got = {r.value for r in user_report_lines(_events(spark, GOLDEN)).collect()}
+    got = {r.value for r in user_report_lines(_events(spark, SIX_EVENTS)).collect()}
     assert got == {
         "user: user1_team1, total_score: 50",
         "user: user2_team2, total_score: 2",
@@ -34,7 +34,7 @@ def test_user_score(spark):
 
 
 def test_hourly_team_score(spark):
-    rows = hourly_team_scores(_events(spark, GOLDEN), "2015-11-16-15-20", "2015-11-16-17-20", 60).collect()
+    rows = hourly_team_scores(_events(spark, SIX_EVENTS), "2015-11-16-15-20", "2015-11-16-17-20", 60).collect()
     assert sorted((r.team, r.total_score, r.window_start) for r in rows) == [
         ("team1", 18, "2015-11-16 16:00:00.000"),
         ("team2", 2, "2015-11-16 16:00:00.000"),
@@ -43,7 +43,7 @@ def test_hourly_team_score(spark):
 
 
 def test_leader_board_teams_and_users(spark):
-    ev = _events(spark, GOLDEN)
+    ev = _events(spark, SIX_EVENTS)
     teams = P.team_panes(ev, P.event_time_arrival(), 60, 120).panes.collect()
     assert sorted((r.team, r.total_score, r.timing) for r in teams) == [
         ("team1", 14, "ON_TIME"),

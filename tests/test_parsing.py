@@ -66,7 +66,7 @@ def test_rejects_and_events_partition_the_input(spark):
     assert parse_error_count(df, "line").first().parse_errors == len(bad)
 
 
-def _reference(line):
+def _python_csv_parse(line):
     """Python's csv reader and int(), plus the 64-bit and year 1 to 9999 limits."""
     try:
         row = next(csv.reader([line]))
@@ -88,7 +88,7 @@ def test_parser_matches_brute_force_on_odd_rows(spark, data_dir, table, column):
     parsed = with_parsed(df, column, [column]).collect()
     assert len(parsed) == df.count()
     for r in parsed:
-        expected = _reference(r[column])
+        expected = _python_csv_parse(r[column])
         if expected is None:
             assert not r.valid, r[column]
         else:
