@@ -20,7 +20,6 @@ only order the sets, so cells shared by chance cost time and never a result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewright.llm.graph import components
-from scorewright.llm.text import only_columns, words
+from scorewright.llm.shingles import arrays, mix_bits, shingle_set, to_lists, utf8
+from scorewright.llm.text import only_columns
 from scorewright.session import materialize, work_dir
 from scorewright.sources.tables import read_table
 
@@ -36,49 +36,12 @@ CELLS = 16
 BITMAP_WORDS = 8
 
 
-def word_hashes(text: str | Column) -> Column:
-    """One 64-bit hash for each word, in order."""
-    return F.transform(words(text), lambda word: F.xxhash64(word))
-
-
-def arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
-    """The rows of a list column, without copying their values."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    offsets = column.offsets.to_numpy() - column.offsets[0].as_py()
-    for begin, end in pairwise(offsets):
-        yield values[begin:end]
-
-
-def to_lists(rows: list[np.ndarray]) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum([len(row) for row in rows], dtype=np.int32)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int64), *rows])))
-
-
-def mix_bits(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def shingle_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash for each run of ``width`` words; for fewer words, one for all of them."""
-    hashes = hashes.view(np.uint64)
-    width = min(width, len(hashes))
-    if not width:
-        return hashes
-    n = len(hashes) - width + 1
-    out = np.zeros(n, np.uint64)
-    for k in range(width):
-        out = mix_bits(out + hashes[k : k + n] + np.uint64(k + 1))
-    return out
-
-
 def _count_cells(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << CELLS, np.int64)
         for batch in batches:
-            for hashes in arrays(batch.column("words")):
-                shingles = np.unique(shingle_hashes(hashes, width))
+            for text in utf8(batch.column("text")):
+                shingles = shingle_set(text, width)
                 cells += np.bincount((shingles >> np.uint64(64 - CELLS)).astype(np.int64), minlength=len(cells))
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
@@ -86,9 +49,9 @@ def _count_cells(width: int):
     return count
 
 
-def _common_cells(hashed: DataFrame, width: int) -> np.ndarray:
+def _common_cells(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell, by how much it exceeds what chance gives it; 0 for most."""
-    rows = hashed.select("words").mapInArrow(_count_cells(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    rows = texts.select("text").mapInArrow(_count_cells(width), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(1 << CELLS)
     cells[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     usual = np.median(cells)
@@ -102,14 +65,14 @@ def _profile(width: int, percent: int, common):
         excess = common.value
         for batch in batches:
             sizes, prints, prefixes, bitmaps = [], ([], []), [], []
-            for hashes in arrays(batch.column("words")):
-                shingles = np.unique(shingle_hashes(hashes, width))
+            for text in utf8(batch.column("text")):
+                shingles = shingle_set(text, width)
                 n = len(shingles)
                 sizes.append(n)
                 for k, found in enumerate(prints):
                     found.append(int(np.bitwise_xor.reduce(mix_bits(shingles + np.uint64(k * 977 + 1)), initial=np.uint64(0)).view(np.int64)))
                 order = np.lexsort((shingles, excess[(shingles >> np.uint64(64 - CELLS)).astype(np.int64)]))
-                prefixes.append(shingles[order[: n - -(-percent * n // 100) + 1]].view(np.int64))
+                prefixes.append(shingles[order[: n - -(-percent * n // 100) + 1]])
                 bits = np.bincount((shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) > 0
                 bitmaps.append(np.packbits(bits).view(np.int64))
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(found, pa.int64()) for found in prints), to_lists(prefixes)]
@@ -122,13 +85,22 @@ def _profile(width: int, percent: int, common):
 BITMAP = [f"bits_{k}" for k in range(BITMAP_WORDS)]
 
 
-def _may_be_similar(percent: int) -> Column:
-    """The length, positional and suffix filters, for entries ``x`` and ``y`` of one shingle."""
+def _needed(percent: int) -> Column:
+    """How many shingles ``x`` and ``y`` must share at least."""
+    return F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent) - 1e-6)
+
+
+def _sizes_allow(percent: int) -> Column:
+    """The length and positional filters, for entries ``x`` and ``y`` of one shingle."""
     x, y = F.col("x.size"), F.col("y.size")
-    needed = F.ceil(percent * (x + y) / (100 + percent) - 1e-6)
     left = F.least(x - F.col("x.place"), y - F.col("y.place"))
+    return (F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (F.least("x.place", "y.place") + left >= _needed(percent))
+
+
+def _bitmaps_allow(percent: int) -> Column:
+    """The suffix filter: each differing bit stands for a shingle that only one of them has."""
     differing = sum((F.bit_count(F.col(f"x.{bits}").bitwiseXOR(F.col(f"y.{bits}"))) for bits in BITMAP), F.lit(0))
-    return (F.least(x, y) * 100 >= F.greatest(x, y) * percent) & (F.least("x.place", "y.place") + left >= needed) & (x + y - differing >= 2 * needed)
+    return F.col("x.size") + F.col("y.size") - differing >= 2 * _needed(percent)
 
 
 def _verify(percent: int):
@@ -149,40 +121,41 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     Two documents are linked when ``percent`` of the distinct shingles of ``width`` words in
     either are in both. ``component_id`` is the smallest doc_id that links lead to, the
     document's own included. A text with fewer words is one shingle. Null texts and texts
-    of blanks have no shingle and no link. Rows with equal texts, a repeated doc_id among
-    them, are linked; a null doc_id never names a component but its own.
+    of blanks have no shingle and no link. Rows that share a doc_id are one document with the
+    links of either text. A row without doc_id belongs to the component of its text.
     """
     spark = docs.sparkSession
-    hashed = only_columns(docs, "doc_id", "text").select("doc_id", word_hashes("text").alias("words"))
-    common = spark.sparkContext.broadcast(_common_cells(hashed, width))
+    texts = only_columns(docs, "doc_id", "text")
+    common = spark.sparkContext.broadcast(_common_cells(texts, width))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, size long, print_a long, print_b long, prefix array<long>, {', '.join(f'{bits} long' for bits in BITMAP)}"
     path = work_dir(spark, "shingle-profiles")
-    hashed.mapInArrow(_profile(width, percent, common), schema).write.parquet(path)
+    texts.mapInArrow(_profile(width, percent, common), schema).write.parquet(path)
     profiles = spark.read.schema(schema).parquet(path)
 
     same = ["print_a", "print_b", "size"]
     firsts = profiles.filter("size > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    classes = profiles.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(same)
-    links = materialize(_links(docs, classes, width, percent))
+    links = materialize(_links(texts, profiles, firsts.select(F.col("first").alias("doc_id")), width, percent))
     found = components(links)
     named = firsts.join(found, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("found"))
     return profiles.select("doc_id", *same).join(named, same, "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("found", "doc_id").alias("component_id"))
 
 
-def _links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Enough verified pairs of classes (a, b) to connect all that similar pairs connect."""
-    placed = classes.select("doc_id", F.posexplode("prefix").alias("place", "shingle")).repartition("shingle")
-    shared = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).filter("n > 1")
-    entries = placed.join(shared.drop("n"), "shingle")
-    entries = materialize(entries.join(classes.select("doc_id", "size", *BITMAP), "doc_id"))
-    x, y = entries.alias("x"), entries.alias("y")
+def _links(texts: DataFrame, profiles: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Enough verified pairs (a, b) of ``firsts`` to connect all that similar pairs connect."""
     met = F.col("x.shingle") == F.col("y.shingle")
-    similar = _may_be_similar(percent)
+    other = F.col("x.doc_id") != F.col("y.doc_id")
+    placed = profiles.select("doc_id", F.col("size").cast("int"), F.posexplode("prefix").alias("place", "shingle")).repartition("shingle")
+    shared = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).filter("n > 1").drop("n")
+    entries = _stored(placed.join(shared, "shingle").join(firsts, "doc_id", "left_semi"), "shared-shingles")
+    partners = entries.alias("x").join(entries.alias("y"), met & other & _sizes_allow(percent), "left_semi")
+    entries = _stored(partners.join(profiles.select("doc_id", *BITMAP), "doc_id"), "shared-shingles")
 
-    possible = x.join(y, met & (F.col("x.doc_id") != F.col("y.doc_id")) & similar, "left_semi").select("doc_id").distinct()
-    texts = only_columns(docs, "doc_id", "text").join(possible, "doc_id").dropDuplicates(["doc_id"])
-    sets = materialize(texts.select("doc_id", word_hashes("text").alias("words")).mapInArrow(_sets(width), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>"))
+    x, y = entries.alias("x"), entries.alias("y")
+    similar = _sizes_allow(percent) & _bitmaps_allow(percent)
+    possible = x.join(y, met & other & similar, "left_semi").select("doc_id").distinct()
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>"
+    sets = _stored(texts.join(possible, "doc_id").mapInArrow(_sets(width), schema), "shingle-sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
@@ -190,20 +163,26 @@ def _links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> Dat
         return pairs.distinct().join(of_a, "a").join(of_b, "b").mapInArrow(_verify(percent), pairs.schema)
 
     hubs = entries.filter("doc_id = hub").alias("y")
-    near_hub = x.join(hubs, met & (F.col("x.doc_id") != F.col("y.doc_id")) & similar).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b"))
+    near_hub = x.join(hubs, met & other & similar).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b"))
     first = materialize(verified(near_hub))
-    groups = components(first)
-    grouped = materialize(entries.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
-    x, y = grouped.alias("x"), grouped.alias("y")
+    groups = components(first).withColumnRenamed("node", "doc_id")
+    grouped = entries.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.doc_id") != F.col("x.hub"))
-    across = x.join(y, met & apart & similar).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    across = grouped.alias("x").join(grouped.alias("y"), met & apart & similar).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     return first.union(verified(across))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(width: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingle_hashes(hashes, width)).view(np.int64) for hashes in arrays(batch.column("words"))]
+            sets = [shingle_set(text, width) for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), to_lists(sets)], names=["doc_id", "shingles"])
 
     return build
