@@ -38,11 +38,16 @@ BITMAP_WORDS = 8
 
 def _count_cells(width: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(1 << CELLS, np.int64)
+        cells, held, n = np.zeros(1 << CELLS, np.int64), [], 0
         for batch in batches:
             for text in utf8(batch.column("text")):
-                shingles = shingle_set(text, width)
-                cells += np.bincount((shingles >> np.uint64(64 - CELLS)).astype(np.int64), minlength=len(cells))
+                held.append((shingle_set(text, width) >> np.uint64(64 - CELLS)).astype(np.int64))
+                n += len(held[-1])
+                if n > len(cells) * 16:
+                    cells += np.bincount(np.concatenate(held), minlength=len(cells))
+                    held, n = [], 0
+        if held:
+            cells += np.bincount(np.concatenate(held), minlength=len(cells))
         used = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
 
@@ -58,26 +63,35 @@ def _common_cells(texts: DataFrame, width: int) -> np.ndarray:
     return np.maximum(cells - usual - 5 * np.sqrt(usual) - 1, 0)
 
 
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for the lowest part of each shingle; halves of a longer one fold into a shorter."""
+    found = np.zeros(bits, np.bool_)
+    found[(shingles & np.uint64(bits - 1)).astype(np.int64)] = True
+    return np.packbits(found)
+
+
 def _profile(width: int, percent: int, common):
     """Size, fingerprint, prefix and bitmap of each document's set of shingles."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         excess = common.value
         for batch in batches:
-            sizes, prints, prefixes, bitmaps = [], ([], []), [], []
+            sizes, prints, prefixes, bitmaps, fingerprints = [], ([], []), [], [], []
             for text in utf8(batch.column("text")):
                 shingles = shingle_set(text, width)
                 n = len(shingles)
                 sizes.append(n)
-                for k, found in enumerate(prints):
-                    found.append(int(np.bitwise_xor.reduce(mix_bits(shingles + np.uint64(k * 977 + 1)), initial=np.uint64(0)).view(np.int64)))
-                order = np.lexsort((shingles, excess[(shingles >> np.uint64(64 - CELLS)).astype(np.int64)]))
-                prefixes.append(shingles[order[: n - -(-percent * n // 100) + 1]])
-                bits = np.bincount((shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64), minlength=64 * BITMAP_WORDS) > 0
-                bitmaps.append(np.packbits(bits).view(np.int64))
-            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(found, pa.int64()) for found in prints), to_lists(prefixes)]
+                prints[0].append(np.bitwise_xor.reduce(shingles, initial=np.uint64(0)))
+                prints[1].append(np.add.reduce(mix_bits(shingles + np.uint64(1)), initial=np.uint64(0)))
+                prefix = n - -(-percent * n // 100) + 1 if n else 0
+                over = excess[(shingles >> np.uint64(64 - CELLS)).astype(np.int64)]
+                prefixes.append(shingles[np.argsort(over, kind="stable")[:prefix]] if over.any() else shingles[:prefix])
+                bitmaps.append(_bitmap(shingles, 64 * BITMAP_WORDS).view(np.int64))
+                fingerprints.append(_bitmap(shingles, 1 << max((2 * n).bit_length(), 6)).tobytes())
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(np.array(found, np.uint64).view(np.int64)) for found in prints)]
+            columns += [to_lists(prefixes), pa.array(fingerprints, pa.binary())]
             columns += [pa.array(column) for column in np.array(bitmaps, np.int64).reshape(-1, BITMAP_WORDS).T]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "print_a", "print_b", "prefix", *BITMAP])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "print_a", "print_b", "prefix", "bitmap", *BITMAP])
 
     return profile
 
@@ -103,6 +117,22 @@ def _bitmaps_allow(percent: int) -> Column:
     return F.col("x.size") + F.col("y.size") - differing >= 2 * _needed(percent)
 
 
+def _filter(percent: int):
+    """The suffix filter once more, with bitmaps that are as long as the sets are large."""
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, size_a, size_b in zip(*(batch.column(name).to_pylist() for name in ("bitmap_a", "bitmap_b", "size_a", "size_b")), strict=True):
+                short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+                long = np.bitwise_or.reduce(long.reshape(-1, len(short)))
+                differing = int(np.bitwise_count(short ^ long).sum())
+                keep.append((100 + percent) * (size_a + size_b - differing) >= 2 * percent * (size_a + size_b))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return fits
+
+
 def _verify(percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +158,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     texts = only_columns(docs, "doc_id", "text")
     common = spark.sparkContext.broadcast(_common_cells(texts, width))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, size long, print_a long, print_b long, prefix array<long>, {', '.join(f'{bits} long' for bits in BITMAP)}"
+    schema = f"doc_id {kind}, size long, print_a long, print_b long, prefix array<long>, bitmap binary, {', '.join(f'{bits} long' for bits in BITMAP)}"
     path = work_dir(spark, "shingle-profiles")
     texts.mapInArrow(_profile(width, percent, common), schema).write.parquet(path)
     profiles = spark.read.schema(schema).parquet(path)
@@ -153,14 +183,16 @@ def _links(texts: DataFrame, profiles: DataFrame, firsts: DataFrame, width: int,
 
     x, y = entries.alias("x"), entries.alias("y")
     similar = _sizes_allow(percent) & _bitmaps_allow(percent)
-    possible = x.join(y, met & other & similar, "left_semi").select("doc_id").distinct()
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<long>"
-    sets = _stored(texts.join(possible, "doc_id").mapInArrow(_sets(width), schema), "shingle-sets")
+    bitmaps = profiles.select("doc_id", "size", "bitmap")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        of_a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-        of_b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-        return pairs.distinct().join(of_a, "a").join(of_b, "b").mapInArrow(_verify(percent), pairs.schema)
+        of_a, of_b = (bitmaps.select(*(F.col(name).alias(to) for name, to in zip(bitmaps.columns, (side, f"size_{side}", f"bitmap_{side}"), strict=True))) for side in "ab")
+        pairs = _stored(pairs.distinct().join(of_a, "a").join(of_b, "b").mapInArrow(_filter(percent), pairs.schema), "similar-pairs")
+        needed = _stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "similar-documents")
+        sets = _stored(texts.join(needed, "doc_id").mapInArrow(_sets(width), schema), "shingle-sets")
+        of_a, of_b = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
+        return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(_verify(percent), pairs.schema)
 
     hubs = entries.filter("doc_id = hub").alias("y")
     near_hub = x.join(hubs, met & other & similar).select(F.col("y.doc_id").alias("a"), F.col("x.doc_id").alias("b"))

@@ -89,10 +89,10 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     if not width:
         return words
     n = len(words) - width + 1
-    out = np.zeros(n, np.uint64)
+    out = np.full(n, width, np.uint64)
     for k in range(width):
-        out = mix_bits(out + words[k : k + n] + np.uint64(k + 1))
-    return out
+        out += words[k : k + n] * np.uint64(pow(BASE, k + 2, 1 << 64))
+    return mix_bits(out)
 
 
 def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
