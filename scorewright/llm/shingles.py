@@ -44,7 +44,7 @@ def utf8(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 @cache
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2^64."""
     both = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
@@ -77,10 +77,10 @@ def _hash_block(text: np.ndarray) -> np.ndarray:
     inside[1:-1] = ~IS_BLANK[text]
     edges = np.flatnonzero(np.diff(inside))
     begins, ends = edges[::2], edges[1::2]
-    powers, inverses = _powers(1 << max(len(text), 1 << 16).bit_length())
+    up, down = powers(1 << max(len(text), 1 << 16).bit_length())
     sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(FOLDED[text] * powers[: len(text)], out=sums[1:])
-    return mix_bits((sums[ends] - sums[begins]) * inverses[begins])
+    np.cumsum(FOLDED[text] * up[: len(text)], out=sums[1:])
+    return mix_bits((sums[ends] - sums[begins]) * down[begins])
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
