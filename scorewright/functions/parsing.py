@@ -69,7 +69,7 @@ def _nth_field(line: Column, n: int) -> Column:
 def _unquote(raw: Column) -> Column:
     """Value of one raw field: strip the quotes of a quoted field and undouble inner quotes."""
     inner = F.regexp_extract(raw, r'^"((?:[^"]++|"")*+)"', 1)
-    tail = F.regexp_extract(raw, r'^"(?:[^"]++|"")*+"(.*)$', 1)
+    tail = F.regexp_extract(raw, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
     return F.when(raw.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(raw)
 
 

@@ -240,9 +240,9 @@ def team_panes(
 
 
 def prune_team_state(state: DataFrame, clock: Column, lateness_minutes: int) -> DataFrame:
-    """Drop windows that can take no more events: closed, and past their allowed lateness."""
+    """Drop windows that can take no more events: those past their allowed lateness."""
     expired = F.unix_micros(clock) >= F.unix_micros("window_end") + F.lit(lateness_minutes * 60_000_000)
-    return state.filter(~(F.col("on_time_done") & expired) | clock.isNull())
+    return state.filter(~expired | clock.isNull())
 
 
 @dataclass(frozen=True)

@@ -83,12 +83,12 @@ def clock_skewed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events stamped after the broker accepted them, with the lead in milliseconds."""
     ev = message_events(spark, folder)
     lead_us = F.unix_micros("event_time") - F.unix_micros("publish_time")
-    return ev.filter(lead_us > 0).select(
+    return ev.withColumn("lead_us", lead_us).filter("lead_us > 0").select(
         "message_id",
         "user",
         "event_time",
         "publish_time",
-        F.floor(lead_us / F.lit(1000)).cast("bigint").alias("lead_ms"),
+        F.expr("lead_us div 1000").alias("lead_ms"),
     )
 
 

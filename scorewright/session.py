@@ -23,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="run-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)

@@ -31,22 +31,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    Parsing is CPU-bound; a table stored as one small file scans in one or two tasks.
-    Only then are rows dealt round-robin over all cores (column pruning and filters
-    still reach the scan). A large table already scans in many splits and is left as is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def score_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines, spread over the cores for parsing."""
-    return spread(read_table(spark, folder, "score_lines"))
+    """Landed lines."""
+    return read_table(spark, folder, "score_lines")
 
 
 def score_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +41,8 @@ def score_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream messages, spread over the cores for parsing."""
-    return spread(read_table(spark, folder, "score_messages"))
+    """Stream messages."""
+    return read_table(spark, folder, "score_messages")
 
 
 def run_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def _stream(spark, rows, cuts, scratch):
     root = os.path.join(scratch, "tables")
     teams, users = LB.TeamPaneStream(root), LB.UserPaneStream(root, every=10)
     for job, name in [(teams, "t"), (users, "u")]:
-        q = job.start(streams.message_stream(spark, landing), os.path.join(scratch, f"ckpt_{name}"))
+        q = job.start(streams.message_stream(spark, landing, files_per_batch=1), os.path.join(scratch, f"ckpt_{name}"))
         q.awaitTermination()
         assert q.exception() is None
     teams.close(spark)

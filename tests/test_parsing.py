@@ -18,6 +18,9 @@ CASES = [
     ('"a""b",t,4,1000', ('a"b', "t", 4, 1000)),
     (",,4,1000", ("", "", 4, 1000)),
     ('"a"b,t,4,1000', ("ab", "t", 4, 1000)),
+    ('"a"b\u2028c,t,4,1000', ("ab\u2028c", "t", 4, 1000)),
+    ('"a"b\u0085c,t,4,1000', ("ab\u0085c", "t", 4, 1000)),
+    ('"a"b\rc,t,4,1000', ("ab\rc", "t", 4, 1000)),
     ('x"y,t,4,1000', ('x"y', "t", 4, 1000)),
     ("u,t,1_000,1000", ("u", "t", 1000, 1000)),
     ("u,t,٣,1000", ("u", "t", 3, 1000)),
