@@ -82,12 +82,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def log_ratios(counts: DataFrame) -> DataFrame:
     """(code, log_ratio): how much likelier the toxic model finds the last symbol of each
-    sequence after the ones before it. ``counts`` has code, toxic_n and other_n."""
+    sequence after the ones before it. ``counts`` has code, toxic_n and other_n. The shared
+    counts are discounted in turn, in favour of all symbols alike; else an expression that
+    only toxic text has would look as likely to both models."""
     shorter = (1 << (BITS * (ORDER - 1))) - 1
     rows = counts.withColumns({"context": F.shiftright("code", BITS), "tail": F.col("code").bitwiseAND(F.lit(shorter))})
     rows = rows.withColumn("tail_context", F.shiftright("tail", BITS))
-    shared = F.count("*").over(Window.partitionBy("tail")) / F.count("*").over(Window.partitionBy("tail_context"))
-    rows = rows.withColumn("shared", shared)
+    rows = rows.withColumn("follows", F.count("*").over(Window.partitionBy("tail")))
+    tail_context = Window.partitionBy("tail_context")
+    kinds, total = F.sum(1 / F.col("follows")).over(tail_context), F.count("*").over(tail_context)
+    rows = rows.withColumn("shared", (F.col("follows") - DISCOUNT + DISCOUNT * kinds / (1 << BITS)) / total)
     context = Window.partitionBy("context")
 
     def probability(n: str) -> Column:
