@@ -155,13 +155,15 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     if not len(y) or y.min() == y.max():
         share = np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6)
         return 0.0, float(np.log(share / (1 - share)))
-    centre, scale = x.mean(), x.std() or 1.0
+    centre = np.median(x[y == 0])
+    scale = abs(np.median(x[y == 1]) - centre) or 1.0
+    x = np.clip(x, centre - 2 * scale, centre + 2 * scale)  # far outliers say nothing about the border
     rows = np.column_stack([(x - centre) / scale, np.ones(len(x))])
     weights, penalty = np.zeros(2), np.diag([1e-2, 1e-6])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + penalty, rows.T @ (y - p) - penalty @ weights)
-        weights += np.clip(step, -3, 3)
+        weights += np.clip(step, -1, 1)
     slope = weights[0] / scale
     return float(slope), float(weights[1] - slope * centre)
 
