@@ -105,7 +105,11 @@ def test_token_counts_equal_the_library(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     whole = {i: len(tokenizer.encode(text or "", add_special_tokens=False).ids) for i, text in texts}
-    assert all(row.n_tokens == whole[row.doc_id] for row in token_counts.token_counts(docs, path).collect())
+    for drops_blanks in (False, True):
+        assert all(row.n_tokens == whole[row.doc_id] for row in token_counts.token_counts(docs, path, drops_blanks=drops_blanks).collect())
+    words = token_counts.WordCounts(tokenizer)
+    for text in ("A\x1cb\x85c\u00a0D \u0301e\u0301\n\n<|endoftext|>x <|endoftext |> don't 'S ' s", "ΟΔΟΣ ΟΔΟΣ. İ ﬁ 12³\u2028\v\r\t漢字 \u1100\u1161 \u200b", " ", ""):
+        assert words.of_text(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
     for text in ("word's, été <|endoftext|> 12 x " * 300, "x" * 5000, "ab " * 50 + "y" * 900 + " z" * 400):
         assert token_counts.count_long(tokenizer, text, piece=200, overlap=20) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
