@@ -134,7 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     spark = docs.sparkSession
     docs = only_columns(docs, "doc_id", "text")
-    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
+    # Labels grow with the corpus, so they are shuffled, not broadcast, at every size.
+    known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", (F.col("toxic") == 1).alias("toxic")).hint("merge")
     counted = docs.join(known, "doc_id").select("text", "toxic").mapInArrow(_count, "code long, toxic boolean, n long")
     counts = materialize(
         counted.groupBy("code").agg(
