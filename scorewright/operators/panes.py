@@ -28,9 +28,10 @@ saw, so the panes do not depend on how the input was cut into micro-batches.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.timefmt import window_end, window_start
@@ -82,35 +83,52 @@ def add_clock(events: DataFrame, arrival: Arrival, clock_start: Column | None =
     return prior_max(events, arrival.columns, coarse, "event_time", "clock", clock_start)
 
 
-def classify(events: DataFrame, window_minutes: int, lateness_minutes: int) -> DataFrame:
-    """Add window_start, window_end and ``status`` (on_time, late or dropped) from ``clock``."""
-    end = window_end(F.col("event_time"), window_minutes)
-    staged = events.withColumn("window_start", window_start(F.col("event_time"), window_minutes)).withColumn(
-        "window_end", end
-    )
-    clock_us = F.unix_micros("clock")
-    end_us = F.unix_micros("window_end")
-    status = (
-        F.when(F.col("clock").isNull() | (clock_us < end_us), F.lit(ON_TIME))
-        .when(clock_us < end_us + F.lit(lateness_minutes * 60_000_000), F.lit(LATE))
-        .otherwise(F.lit(DROPPED))
+def in_windows(events: DataFrame, window_minutes: int) -> DataFrame:
+    """Add window_start and window_end."""
+    time = F.col("event_time")
+    return events.withColumns({"window_start": window_start(time, window_minutes), "window_end": window_end(time, window_minutes)})
+
+
+def classify(
+    events: DataFrame, arrival: Arrival, window_minutes: int, lateness_minutes: int, clock_start: Column | None = None
+) -> DataFrame:
+    """Add window_start, window_end and ``status`` (on_time, late or dropped).
+
+    For an event, the clock has passed a mark when some event at or past the mark arrived
+    strictly earlier. So no clock is computed per event: each is compared with the first
+    arrival past the end of its window and the first past the allowed lateness. That table
+    has one row per window; it comes from one aggregate over the events. ``clock_start``
+    is the clock before this input.
+    """
+    staged = in_windows(events, window_minutes)
+    late_end = F.timestamp_micros(F.unix_micros("window_end") + F.lit(lateness_minutes * 60_000_000))
+    # Every mark is a multiple of this step, so events of one step are past the same marks.
+    step = window_start(F.col("event_time"), math.gcd(window_minutes, lateness_minutes))
+    arrived = F.struct(*arrival.columns)
+    firsts = materialize(staged.groupBy("window_end", step.alias("mark")).agg(F.min(arrived).alias("first")))
+    none = F.lit(None).cast(firsts.schema["first"].dataType)
+    marks = firsts.select("mark", "first").union(firsts.select(F.explode(F.array("window_end", late_end)), none))
+    onwards = Window.orderBy(F.col("mark").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    passed = marks.groupBy("mark").agg(F.min("first").alias("first")).select("mark", F.min("first").over(onwards).alias("at"))
+    windows = (
+        firsts.select("window_end", late_end.alias("_late_end")).distinct()
+        .join(passed.select(F.col("mark").alias("window_end"), F.col("at").alias("_closed")), "window_end")
+        .join(passed.select(F.col("mark").alias("_late_end"), F.col("at").alias("_expired")), "_late_end")
     )
-    return staged.withColumn("status", status)
+
+    def past(mark: str, first: str) -> Column:
+        seen = F.coalesce(arrived > F.col(first), F.lit(False))
+        return seen if clock_start is None else seen | F.coalesce(clock_start >= F.col(mark), F.lit(False))
+
+    status = F.when(past("_late_end", "_expired"), DROPPED).when(past("window_end", "_closed"), LATE).otherwise(ON_TIME)
+    return staged.join(windows, "window_end").withColumn("status", status).drop("_late_end", "_closed", "_expired")
 
 
 @dataclass(frozen=True)
 class TeamPanes:
     panes: DataFrame  # team, window_start, timing, pane_index, total_score
     state: DataFrame  # TEAM_STATE_COLUMNS, after this input
-    classified: DataFrame  # events with clock, window_start, window_end and status
-
-
-def empty_team_state(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "team STRING, window_start TIMESTAMP, window_end TIMESTAMP, on_n BIGINT, on_sum BIGINT, "
-        "late_n BIGINT, late_sum BIGINT, on_time_done BOOLEAN",
-    )
+    classified: DataFrame  # events with window_start, window_end and status
 
 
 def team_panes(
@@ -133,12 +151,11 @@ def team_panes(
     only windows whose end the clock ``clock_end`` has reached are closed. Without
     ``with_clock`` (input replayed in event-time order) every event is on time.
     """
-    clocked = (
-        add_clock(events, arrival, clock_start)
+    classified = materialize(
+        classify(events, arrival, window_minutes, lateness_minutes, clock_start)
         if with_clock
-        else events.withColumn("clock", F.lit(None).cast("timestamp"))
+        else in_windows(events, window_minutes).withColumn("status", F.lit(ON_TIME))
     )
-    classified = materialize(classify(clocked, window_minutes, lateness_minutes))
     batch = classified.groupBy(*TEAM_KEY).agg(
         F.max("window_end").alias("window_end"),
         F.count_if(F.col("status") == ON_TIME).alias("b_on_n"),

@@ -32,6 +32,11 @@ def message_team_panes(
     return P.team_panes(ev, P.message_arrival(), window_minutes, lateness_minutes)
 
 
+def message_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message event with its hourly window and whether it is on time, late or dropped."""
+    return P.classify(message_events(spark, folder), P.message_arrival(), 60, 120)
+
+
 def leader_board_team_panes(spark: SparkSession, folder: str) -> DataFrame:
     """EARLY, ON_TIME and LATE team panes (60-minute windows, 120 minutes of lateness)."""
     return _labelled(message_team_panes(spark, folder).panes).withColumn("processing_time", processing_time_label())
@@ -75,7 +80,7 @@ def stream_team_on_time_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_team_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per team window, the total of all kept (on-time and late) events."""
-    kept = message_team_panes(spark, folder).classified.filter(F.col("status") != P.DROPPED)
+    kept = message_statuses(spark, folder).filter(F.col("status") != P.DROPPED)
     return kept.groupBy("team", window_label(F.col("window_start")).alias("window_start")).agg(
         F.sum("score").alias("total_score")
     )
@@ -83,7 +88,8 @@ def stream_team_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dropped_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events the team leaderboard drops as too late, with the clock that dropped them."""
-    dropped = message_team_panes(spark, folder).classified.filter(F.col("status") == P.DROPPED)
+    clocked = P.add_clock(message_events(spark, folder), P.message_arrival())
+    dropped = P.classify(clocked, P.message_arrival(), 60, 120).filter(F.col("status") == P.DROPPED)
     return dropped.select(
         "message_id",
         "team",
@@ -96,8 +102,7 @@ def stream_dropped_late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_event_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per team window: on-time, late and dropped event counts and the dropped score."""
-    c = message_team_panes(spark, folder).classified
-    return c.groupBy("team", window_label(F.col("window_start")).alias("window_start")).agg(
+    return message_statuses(spark, folder).groupBy("team", window_label(F.col("window_start")).alias("window_start")).agg(
         F.count_if(F.col("status") == P.ON_TIME).alias("on_time"),
         F.count_if(F.col("status") == P.LATE).alias("late"),
         F.count_if(F.col("status") == P.DROPPED).alias("dropped"),
