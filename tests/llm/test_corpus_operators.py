@@ -78,6 +78,19 @@ def test_shared_passage_is_found(docs):
     assert not any(i in pair for pair in found for i in (6, 7, 8, 9, 10, 12))
 
 
+def test_passages_of_frequent_lines_are_found(spark):
+    """Made-up texts: each pair shares 80 words, whose lines many other texts have too."""
+    draw = random.Random(5)
+    lines = [_prose(1000 + k, 16) for k in range(12)]
+    rows = [(i, sum((_prose(2000 + 9 * i + k, 30) + draw.choice(lines) for k in range(6)), [])) for i in range(200)]
+    for i in range(200, 260, 2):
+        passage = sum(draw.sample(lines, 5), [])
+        rows += [(i + k, _prose(5000 + i + k, 70) + passage + _prose(6000 + i + k, 70)) for k in (0, 1)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id BIGINT, text STRING")
+    found = {frozenset((row.doc_id, row.of_doc_id)) for row in substring_dedup.repeated_passages(table).collect()}
+    assert [i for i in range(200, 260, 2) if frozenset((i, i + 1)) not in found] == []
+
+
 def test_repeated_strings_to_the_byte(docs, texts):
     length = repeated_strings.LENGTH
     bodies = [(i, (text or "").encode()) for i, text in texts]
