@@ -143,6 +143,20 @@ def test_models_learn_and_take_odd_rows(spark, docs):
     assert all(0 <= row.toxicity <= 1 for row in toxicity.with_toxicity(docs, judge).collect())
 
 
+def test_toxic_words_of_common_letters_are_found(spark):
+    """Made-up words: the toxic one has the letters of the ordinary ones, in a long text."""
+    draw = random.Random(3)
+    parts = ["re", "eux", "ent", "pa", "ou", "lle", "an", "tre"]
+    texts = [[("".join(draw.choices(parts, k=4))) for _ in range(300)] for _ in range(400)]
+    for i in range(0, 400, 8):
+        texts[i][150] = "reeuxentpa" + draw.choice(parts) + draw.choice(parts)
+    texts = [[word for k, word in enumerate(text) if not word.startswith("reeuxentpa") or (i % 8 == 0 and k == 150)] for i, text in enumerate(texts)]
+    table = spark.createDataFrame([(i, " ".join(text), int(i % 8 == 0)) for i, text in enumerate(texts)], "doc_id BIGINT, text STRING, toxic INT")
+    judge = toxicity.fit(table.filter("doc_id < 300").drop("toxic"), table.select("doc_id", "toxic"))
+    scored = toxicity.with_toxicity(table, judge).filter("doc_id >= 300").collect()
+    assert all((row.toxicity >= 0.5) == bool(row.toxic) for row in scored)
+
+
 def test_url_rules_and_mined_verdicts(spark):
     """Nearly all labelled pages under org are blocked here, so a page no rule fits is too."""
     urls = [f"https://a{i}.example.org/es/{i}" for i in range(30)] + [f"http://b{i}.example.com/fr/{i}" for i in range(30)]
