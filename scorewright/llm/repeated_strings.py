@@ -6,6 +6,9 @@ neighbouring strings mostly have one anchor at one place. The corpus is thereby
 pieces, about one for each 200 bytes, of which all but the repeated ones drop out by their
 anchor alone. The others are dealt out by anchor and read in sorted order, one block of
 anchors at a time, so memory is bounded by a block. Copies of a piece are folded before that.
+
+An anchor in a frequent line can have more pieces than a block holds. Their strings are hashed
+one by one and counted by hash, which spreads such an anchor over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ LENGTH = 400
 GRAM = 32
 SEGMENT = 1 << 20
 BLOCK = 1 << 21
+#: Pieces of one anchor that surely fit a block; a piece has less than two lengths.
+CROWD = BLOCK // (2 * LENGTH)
 
 
 def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -64,8 +69,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, wanted in zip(batch.column("row").to_pylist(), utf8(batch.column("text")), batch.column("wanted").to_pylist(), strict=True):
             columns = [pa.array([piece["anchor"] for piece in wanted], pa.int64()), pa.array([row] * len(wanted), pa.int64()), pa.array([piece["begin"] for piece in wanted], pa.int64())]
+            columns.append(pa.array([piece["crowded"] for piece in wanted], pa.bool_()))
             columns.append(pa.array([data[piece["begin"] : piece["end"] + LENGTH - 1].tobytes() for piece in wanted], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "row", "begin", "piece"])
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "row", "begin", "crowded", "piece"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,6 +104,29 @@ def _repeats_of(held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(column), pa.int64()) for column in columns], names=["anchor", "key", "from", "to"])
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each string of each piece: where it starts in the piece, and its hash."""
+    for batch in batches:
+        for begin in range(0, len(batch), 1000):
+            part = batch.slice(begin, 1000)
+            hashes = [string_hashes(piece, LENGTH) for piece in utf8(part.column("piece"))]
+            rows = pa.array(np.repeat(np.arange(len(part)), [len(own) for own in hashes]))
+            columns = [part.column(name).take(rows) for name in ("anchor", "key", "n")]
+            columns += [pa.array(np.concatenate([np.arange(len(own)) for own in hashes])), pa.array(np.concatenate(hashes).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "key", "n", "at", "string"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated strings that start side by side in a piece, as one run."""
+    for batch in batches:
+        rows = []
+        for anchor, key, places in zip(*(batch.column(name).to_pylist() for name in ("anchor", "key", "places")), strict=True):
+            at = np.sort(places)
+            rows += [(anchor, key, int(run[0]), int(run[-1]) + 1) for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)]
+        columns = zip(*rows, strict=True) if rows else ((),) * 4
+        yield pa.RecordBatch.from_arrays([pa.array(list(column), pa.int64()) for column in columns], names=["anchor", "key", "from", "to"])
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -119,23 +148,29 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
     Removed is each byte of a string of ``LENGTH`` bytes that also starts elsewhere, in the
     same text or another, judged on the texts as they are given. ``n_spans`` counts maximal
     removed runs; the digest is of the bytes that remain. Null texts are empty, and shorter
-    texts keep all. Repeated rows repeat each other and lose whatever is long enough.
+    texts keep all. Repeated rows repeat each other and lose whatever is long enough. Anchors
+    with more than ``crowd`` pieces are spread over tasks; the result is the same.
     """
     spark = docs.sparkSession
     texts = only_columns(docs, "doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
     anchors = _stored(texts.select("row", "text").mapInArrow(_anchors, "anchor long, row long, begin long, end long"), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
-    wanted = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "begin", "end")).alias("wanted"))
-    cut = texts.select("row", "text").join(_stored(wanted, "wanted-pieces"), "row").mapInArrow(_cut_out, "anchor long, row long, begin long, piece binary")
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", (F.col("n") > crowd).alias("crowded"))
+    wanted = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set(F.struct("anchor", "begin", "end", "crowded")).alias("wanted"))
+    cut = texts.select("row", "text").join(_stored(wanted, "wanted-pieces"), "row").mapInArrow(_cut_out, "anchor long, row long, begin long, crowded boolean, piece binary")
     cut = _stored(cut.withColumn("key", F.xxhash64("piece")), "pieces")
-    distinct = cut.groupBy("anchor", "key", "piece").agg(F.count("*").alias("n"))
-    found = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "anchor long, key long, from long, to long")
+    distinct = cut.groupBy("crowded", "anchor", "key", "piece").agg(F.count("*").alias("n"))
+    runs = "anchor long, key long, from long, to long"
+    found = distinct.filter("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, runs)
+    strings = distinct.filter("crowded").drop("crowded").mapInArrow(_strings, "anchor long, key long, n long, at long, string long")
+    again = strings.groupBy("anchor", "string").agg(F.sum("n").alias("times")).filter("times > 1").drop("times")
+    places = strings.join(again, ["anchor", "string"]).groupBy("anchor", "key").agg(F.collect_list("at").alias("places"))
+    found = found.union(places.mapInArrow(_runs, runs))
     starts = cut.select("anchor", "key", "row", "begin").join(found, ["anchor", "key"]).groupBy("row")
     starts = starts.agg(F.collect_set(F.struct((F.col("begin") + F.col("from")).alias("from"), (F.col("begin") + F.col("to")).alias("to"))).alias("starts"))
     removed = texts.select("row", "text").join(_stored(starts, "repeated-strings"), "row").mapInArrow(_remove, "row long, n_removed long, n_spans long, kept_sha256 string")

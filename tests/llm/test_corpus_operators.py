@@ -101,6 +101,7 @@ def test_repeated_strings_to_the_byte(docs, texts):
         kept = bytes(c for k, c in enumerate(body) if k not in gone)
         expected.append((i, len(body), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest()))
     assert sorted(map(tuple, repeated_strings.without_repeats(docs).collect())) == sorted(expected)
+    assert sorted(map(tuple, repeated_strings.without_repeats(docs, crowd=1).collect())) == sorted(expected)
 
 
 def test_edited_items_are_found(spark, docs):
