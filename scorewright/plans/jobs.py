@@ -8,7 +8,6 @@ counting costs no extra pass over the input.
 
 from __future__ import annotations
 
-import json
 import os
 from dataclasses import dataclass
 
@@ -26,8 +25,9 @@ from scorewright.functions.timefmt import (
     window_start,
 )
 from scorewright.functions.parsing import parse_lines
-from scorewright.session import work_dir
+from scorewright.session import materialize, work_dir
 from scorewright.sources import sinks, tables
+from scorewright.sources.tables import read_text_lines
 
 USER_REPORT_FORMAT = "user: %s, total_score: %d"
 
@@ -280,5 +280,70 @@ def ingest_score_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingested_events(spark, root)
 
 
-def describe_run(run: JobRun) -> str:
-    return json.dumps({"output": run.output, "parse_errors": run.parse_errors})
+LANDED_AGAIN = r"(-retry)+\.csv\z"
+
+
+def lines_without_retries(lines: DataFrame) -> DataFrame:
+    """Lines (path, line) as (file, line), where several landings of a file count once.
+
+    A path ending in ``-retry.csv`` is another landing of the file without that mark. A line counts
+    as often as in the landing that has it most, so a partial or a longer copy loses nothing. Only
+    the lines of files that landed several times are grouped; all others pass as they are.
+    """
+    file = F.regexp_replace("path", LANDED_AGAIN, ".csv")
+    several = lines.select("path").distinct().groupBy(file.alias("file")).agg(F.count(F.lit(1)).alias("landings")).filter("landings > 1")
+    named = lines.select(file.alias("file"), "path", "line")
+    per_landing = named.join(several, "file", "left_semi").groupBy("file", "line", "path").agg(F.count(F.lit(1)).alias("n"))
+    most = per_landing.groupBy("file", "line").agg(F.max("n").cast("int").alias("n"))
+    merged = most.select("file", "line", F.explode(F.sequence(F.lit(1), "n"))).select("file", "line")
+    return named.join(several, "file", "left_anti").select("file", "line").union(merged)
+
+
+def run_events_without_retries(lines: DataFrame, table: str) -> JobRun:
+    """Write the typed events of all files, each landed file once, to a new table."""
+    events, obs = _observed_events(lines_without_retries(lines), "line", ["file"], "events_without_retries")
+    events.write.parquet(table)
+    return JobRun(table, obs.get.get("parse_errors"))
+
+
+def events_without_retries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed events in which files that landed twice count once."""
+    run = run_events_without_retries(tables.score_lines(spark, folder), work_dir(spark, "events_without_retries"))
+    return spark.read.parquet(run.output)
+
+
+def merged_team_table(history: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The team table after new totals came in, and the rows it can't take.
+
+    History rows that a re-run repeated in full count once, and a new total is added to the one that
+    the table has. If rows of a team's window disagree on the total, it has no row in the table. Its
+    history rows and new row are in the second result, with ``source`` history or new.
+    """
+    key = ["team", "window_start"]
+    rows = history.select(*key, "total_score").distinct().withColumn("source", F.lit("history"))
+    rows = rows.unionByName(new.select(*key, "total_score", F.lit("new").alias("source")))
+    disagree = rows.groupBy(*key).agg(F.count_if(F.col("source") == "history").alias("totals"), F.sum("total_score").alias("total_score"))
+    merged = disagree.filter("totals < 2").select("team", "total_score", "window_start")
+    return merged, rows.join(disagree.filter("totals > 1"), key, "left_semi").select("team", "total_score", "window_start", "source")
+
+
+def run_team_table_merge(spark: SparkSession, lines: DataFrame, table: str, conflicts: str) -> JobRun:
+    """Add the hourly totals of ``lines`` to the team table at ``table`` and replace its content.
+
+    Team windows whose rows disagree leave the table and go to ``conflicts``.
+    """
+    events, obs = _observed_events(lines, "line", [], "team_table_merge")
+    new = materialize(hourly_team_scores(events))
+    merged, disagreeing = merged_team_table(sinks.replaced_table(spark, table), new)
+    disagreeing.write.mode("append").parquet(conflicts)
+    sinks.replace_table(merged, table)
+    return JobRun(table, obs.get.get("parse_errors"))
+
+
+def run_text_reports(spark: SparkSession, pattern: str, report: str, team_table: str) -> JobRun:
+    """Both reports from the raw CSV files that match ``pattern``: the user report as text files at
+    ``report``, and the hourly team rows appended to ``team_table``."""
+    lines = read_text_lines(spark, pattern)
+    run = run_user_score(spark, lines, report)
+    run_hourly_team_score(spark, lines, team_table)
+    return run

@@ -33,7 +33,7 @@ def _integer(field: str) -> str:
 
 def _parsed_cte(name: str, table: str, column: str, keep: str) -> str:
     ok = f"regexp_full_match({column}, {_q(f'(?:{_FIELD},){{3}}{_FIELD}(?:,{_FIELD})*')})"
-    return f"""{name}_fields AS (
+    return f"""{name}_fields AS MATERIALIZED (
   SELECT {keep}, {column},
          {ok} AS well_formed,
          {_field(column, 0)} AS f_user,
@@ -41,7 +41,7 @@ def _parsed_cte(name: str, table: str, column: str, keep: str) -> str:
          {_integer(_field(column, 2))} AS f_score,
          {_integer(_field(column, 3))} AS f_ms
   FROM {table}),
-{name} AS (
+{name} AS MATERIALIZED (
   SELECT {keep}, {column},
          coalesce(well_formed AND f_score IS NOT NULL AND f_ms BETWEEN -62135596800000 AND 253402300799999, false)
            AS valid,
@@ -243,3 +243,23 @@ SELECT r.path, r.original_path,
 FROM retries r LEFT JOIN score_files f ON f.path = r.original_path
 LEFT JOIN copy c ON c.path = r.path"""
 )
+
+EVENTS_WITHOUT_RETRIES_SQL = (
+    "WITH "
+    + LINES_CTE
+    + r""",
+landings AS (
+  SELECT regexp_replace(path, '(-retry)+\.csv$', '.csv') AS file, path, line, count(*) AS n,
+         any_value("user") AS "user", any_value(team) AS team, any_value(score) AS score, any_value(event_time) AS event_time
+  FROM lines_parsed WHERE valid GROUP BY ALL),
+most AS (SELECT file, line, max(n) AS n, any_value("user") AS "user", any_value(team) AS team, any_value(score) AS score, any_value(event_time) AS event_time
+  FROM landings GROUP BY file, line)
+SELECT file, "user", team, score, event_time FROM (SELECT *, unnest(range(n)) AS copy FROM most)"""
+)
+
+TEAM_TABLE_MERGE_SQL = f"""WITH history AS (SELECT DISTINCT team, total_score, window_start FROM team_score_history),
+unclear AS (SELECT team, window_start FROM history GROUP BY ALL HAVING count(*) > 1)
+SELECT team, CAST(sum(total_score) AS BIGINT) AS total_score, window_start
+FROM (SELECT * FROM history UNION ALL SELECT team, total_score, window_start FROM ({HOURLY_TEAM_SCORE_ALL_TIME_SQL}))
+WHERE (team, window_start) NOT IN (SELECT (team, window_start) FROM unclear)
+GROUP BY team, window_start"""

@@ -6,7 +6,11 @@ test and to shared storage on a cluster. Appends never touch existing files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TEAM_TABLE_SCHEMA = {"team": "string", "total_score": "bigint", "window_start": "string"}
@@ -33,3 +37,37 @@ def append_table(df: DataFrame, path: str, schema: dict[str, str]) -> None:
 def write_text(df: DataFrame, path: str) -> None:
     """Write a one-column string DataFrame as text files, one line per row, in any order."""
     df.write.mode("errorifexists").text(path)
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("version BIGINT, folder STRING").parquet(os.path.join(path, "_versions"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Make ``df``, which may read the same table, the whole content of the table at ``path``.
+
+    The rows are written to a folder of their own. Only then does one small file name that folder as
+    the latest version, so a crash at any moment leaves either the old content or the new. Folders
+    of earlier versions stay for jobs that still read them. One job at a time may replace a table.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    last = versions.agg(F.max("version")).first()[0] if versions else None
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.parquet(os.path.join(path, folder))
+    named = spark.createDataFrame([((last or 0) + 1, folder)], "version BIGINT, folder STRING")
+    named.coalesce(1).write.mode("append").parquet(os.path.join(path, "_versions"))
+
+
+def replaced_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest content that :func:`replace_table` gave the table at ``path``."""
+    versions = _versions(spark, path)
+    latest = versions.agg(F.max_by("folder", "version")).first()[0] if versions else None
+    if latest is None:
+        raise FileNotFoundError(f"no table was written to {path}")
+    return spark.read.parquet(os.path.join(path, latest))

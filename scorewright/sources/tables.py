@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.session import ensure_utc
+from scorewright.session import ensure_utc, materialize
 
 
 def table_path(folder: str, name: str) -> str:
@@ -53,7 +53,36 @@ def team_score_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "team_score_history")
 
 
+BYTE_ORDER_MARK = "\ufeff"
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
 def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Every line of every file matching ``pattern`` as (path, line); no header is skipped."""
+    """Every line of every file matching ``pattern`` as (path, line); no header is skipped.
+
+    A line ends at a line feed, with or without a carriage return before it; any other separator is
+    ordinary text. Spark's text reader drops a byte-order mark at the start of a file. Files that
+    had one are told by their size, which exceeds that of their lines, and their first line gets it
+    back; compressed files don't. The rows have no order, so any line of such a file with the same
+    text will do.
+    """
     ensure_utc(spark)
-    return spark.read.text(pattern).select(F.input_file_name().alias("path"), F.col("value").alias("line"))
+    raw = spark.read.option("lineSep", "\n").text(pattern).select(
+        F.col("_metadata.file_path").alias("path"),
+        "value",
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+    text = F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    lines = raw.select("path", text.alias("line"))
+    # Lines and their feeds fill the file, but for a last line without one; a mark adds three bytes.
+    unread = F.max("size") - F.sum(F.octet_length("value") + 1)
+    in_order = raw.withColumns({"line": text, "place": F.monotonically_increasing_id()}).filter(~F.col("path").rlike(COMPRESSED))
+    first = F.min_by("line", F.when(F.col("block") == 0, F.col("place")))
+    marked = materialize(in_order.groupBy("path").agg(unread.alias("unread"), first.alias("line")).filter("unread > 0").select("path", "line"))
+    if marked.isEmpty():
+        return lines
+    like_first = lines.join(marked, ["path", "line"], "left_semi").groupBy("path", "line").agg(F.count(F.lit(1)).alias("n"))
+    copies = like_first.select("path", "line", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+    restored = copies.select("path", F.when(F.col("copy") == 1, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line"))
+    return lines.join(marked, ["path", "line"], "left_anti").union(restored)
