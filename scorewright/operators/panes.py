@@ -41,7 +41,8 @@ from scorewright.operators.running import prior_max, running_totals
 TEAM_KEY = ["team", "window_start"]
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 TEAM_STATE_COLUMNS = ["team", "window_start", "window_end", "on_n", "on_sum", "late_n", "late_sum", "on_time_done"]
-USER_STATE_COLUMNS = ["user", "n", "total"]
+#: A table with one row per window is sent to all tasks up to this many rows, some tens of MB.
+FEW_WINDOWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,20 +52,20 @@ class Arrival:
 
     columns: list[str]
     chunk: Column
-    order: list[Column]
+    order: list[str]
     clock_chunk: Column | None = None
 
 
 def message_arrival(chunk_seconds: int = 60) -> Arrival:
     """Messages arrive in publish-time order; within a key, ties go by event time and score."""
     chunk = F.floor(F.unix_micros("publish_time") / F.lit(chunk_seconds * 1_000_000))
-    return Arrival(["publish_time"], chunk, [F.col("publish_time"), F.col("event_time"), F.col("score")])
+    return Arrival(["publish_time"], chunk, ["publish_time", "event_time", "score"])
 
 
 def event_time_arrival(chunk_seconds: int = 60) -> Arrival:
     """Replay in event-time order, ties by score: nothing is ever late."""
     chunk = F.floor(F.unix_micros("event_time") / F.lit(chunk_seconds * 1_000_000))
-    return Arrival(["event_time"], chunk, [F.col("event_time"), F.col("score")])
+    return Arrival(["event_time"], chunk, ["event_time", "score"])
 
 
 def file_arrival() -> Arrival:
@@ -72,7 +73,7 @@ def file_arrival() -> Arrival:
     return Arrival(
         ["landed_at", "path"],
         F.struct("landed_at", "path"),
-        [F.col("landed_at"), F.col("path"), F.col("line_no")],
+        ["landed_at", "path", "line_no"],
         F.floor(F.unix_micros("landed_at") / F.lit(3_600_000_000)),
     )
 
@@ -97,8 +98,8 @@ def classify(
     For an event, the clock has passed a mark when some event at or past the mark arrived
     strictly earlier. So no clock is computed per event: each is compared with the first
     arrival past the end of its window and the first past the allowed lateness. That table
-    has one row per window; it comes from one aggregate over the events. ``clock_start``
-    is the clock before this input.
+    has one row per window; it comes from one aggregate over the events, and its rows are counted:
+    while they are few, events stay where they are. ``clock_start`` is the clock before this input.
     """
     staged = in_windows(events, window_minutes)
     late_end = F.timestamp_micros(F.unix_micros("window_end") + F.lit(lateness_minutes * 60_000_000))
@@ -116,6 +117,9 @@ def classify(
         .join(passed.select(F.col("mark").alias("_late_end"), F.col("at").alias("_expired")), "_late_end")
     )
 
+    if firsts.count() <= FEW_WINDOWS:
+        windows = F.broadcast(windows)
+
     def past(mark: str, first: str) -> Column:
         seen = F.coalesce(arrived > F.col(first), F.lit(False))
         return seen if clock_start is None else seen | F.coalesce(clock_start >= F.col(mark), F.lit(False))
@@ -262,29 +266,12 @@ def prune_team_state(state: DataFrame, clock: Column, lateness_minutes: int) ->
     return state.filter(~expired | clock.isNull())
 
 
-@dataclass(frozen=True)
-class UserPanes:
-    panes: DataFrame  # user, pane_index, total_score
-    state: DataFrame  # user, n, total
-
-
-def user_panes(events: DataFrame, arrival: Arrival, every: int = 10, state: DataFrame | None = None) -> UserPanes:
-    """A user's running total at every ``every``-th event in arrival order."""
-    offsets = None if state is None else state.select("user", F.col("n").alias("n0"), F.col("total").alias("sum0"))
-    running = running_totals(events, ["user"], arrival.chunk, arrival.order, "score", offsets)
-    panes = running.filter(F.col("_n") % every == 0).select(
+def user_panes(events: DataFrame, arrival: Arrival, every: int = 10) -> DataFrame:
+    """A user's running total at every ``every``-th event in arrival order: user, pane_index, total_score."""
+    events = materialize(events.select("user", *dict.fromkeys([*arrival.columns, *arrival.order, "score"])))
+    running = running_totals(events, ["user"], arrival.chunk, arrival.order, "score")
+    return running.filter(F.col("_n") % every == 0).select(
         "user",
         (F.col("_n") / every - 1).cast("bigint").alias("pane_index"),
         F.col("_run").alias("total_score"),
     )
-    batch = events.groupBy("user").agg(F.count(F.lit(1)).alias("bn"), F.sum("score").alias("bt"))
-    if state is None:
-        new_state = batch.select("user", F.col("bn").alias("n"), F.col("bt").alias("total"))
-    else:
-        zero = F.lit(0).cast("bigint")
-        new_state = state.join(batch, "user", "full_outer").select(
-            "user",
-            (F.coalesce("n", zero) + F.coalesce("bn", zero)).alias("n"),
-            (F.coalesce("total", zero) + F.coalesce("bt", zero)).alias("total"),
-        )
-    return UserPanes(panes, new_state)

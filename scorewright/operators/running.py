@@ -27,7 +27,7 @@ def running_totals(
     df: DataFrame,
     keys: list[str],
     chunk: Column,
-    order: list[Column],
+    order: list[str],
     value: str,
     offsets: DataFrame | None = None,
 ) -> DataFrame:

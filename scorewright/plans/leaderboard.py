@@ -44,7 +44,7 @@ def leader_board_team_panes(spark: SparkSession, folder: str) -> DataFrame:
 
 def leader_board_user_panes(spark: SparkSession, folder: str, every: int = 10) -> DataFrame:
     """A user's running total at every 10th message in publish-time order."""
-    return P.user_panes(message_events(spark, folder, ("publish_time",)), P.message_arrival(), every).panes
+    return P.user_panes(message_events(spark, folder, ("publish_time",)), P.message_arrival(), every)
 
 
 def stream_team_panes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +141,7 @@ def user_latest_pane_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_panes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Replay of the user leaderboard over landed lines in event-time order."""
-    return P.user_panes(line_events(spark, folder, ()), P.event_time_arrival()).panes
+    return P.user_panes(line_events(spark, folder, ()), P.event_time_arrival())
 
 
 def team_panes_batch(spark: SparkSession, folder: str) -> DataFrame:

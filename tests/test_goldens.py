@@ -52,7 +52,7 @@ def test_leader_board_teams_and_users(spark):
         ("team2", 2, "ON_TIME"),
         ("team3", 13, "ON_TIME"),
     ]
-    assert P.user_panes(ev, P.event_time_arrival()).panes.count() == 0
+    assert P.user_panes(ev, P.event_time_arrival()).count() == 0
 
 
 def _at(ts):

@@ -9,6 +9,7 @@ from scorewright.operators import panes as P
 from scorewright.operators.ingest import parse_events
 from scorewright.sources import streams
 from scorewright.streaming import leaderboard as LB
+from scorewright.streaming.ingest import EventLog
 
 SCHEMA = "message_id BIGINT, publish_time TIMESTAMP, data STRING"
 
@@ -27,7 +28,7 @@ def _user_events(spark, n):
 
 def test_user_panes_every_tenth_event(spark):
     for n, expected in [(9, []), (10, [55]), (25, [55, 210])]:
-        got = P.user_panes(_user_events(spark, n), P.message_arrival()).panes.orderBy("pane_index").collect()
+        got = P.user_panes(_user_events(spark, n), P.message_arrival()).orderBy("pane_index").collect()
         assert [r.total_score for r in got] == expected
         assert [r.pane_index for r in got] == list(range(len(expected)))
 
@@ -77,21 +78,23 @@ def _stream(spark, rows, cuts, scratch):
             if name.endswith(".parquet"):
                 os.utime(os.path.join(landing, name), (1e9 + n, 1e9 + n))
     root = os.path.join(scratch, "tables")
-    teams, users = LB.TeamPaneStream(root), LB.UserPaneStream(root, every=10)
-    for job, name in [(teams, "t"), (users, "u")]:
-        q = job.start(streams.message_stream(spark, landing, files_per_batch=1), os.path.join(scratch, f"ckpt_{name}"))
-        q.awaitTermination()
-        assert q.exception() is None
+    log, teams, users = EventLog(root), LB.TeamPaneStream(root), LB.UserPaneStream(root, every=10)
+    source = streams.message_stream(spark, landing, files_per_batch=1)
+    for job in (log, teams, users):
+        feed = source if job is log else log.event_stream(spark, files_per_batch=1)
+        query = job.start(feed, os.path.join(scratch, f"checkpoint-{type(job).__name__}"))
+        query.awaitTermination()
+        assert query.exception() is None
     teams.close(spark)
-    return teams, users
+    return log, teams, users
 
 
 def test_team_script_as_a_stream_matches_batch(spark, scratch):
-    rows = _script(spark)
+    rows = [*_script(spark), (99, dt.datetime(2025, 6, 2, 21), "no event")]
     # Cut between arrivals (never inside one publish time): 25 | 1+20 | 20+1
-    teams, users = _stream(spark, rows, [25, 46], scratch)
+    log, teams, users = _stream(spark, rows, [25, 46], scratch)
     got = teams.panes(spark).filter("team = 'a'").orderBy("pane_index").collect()
     assert [(r.timing, r.pane_index, r.total_score) for r in got] == EXPECTED_A
-    assert teams.parse_errors(spark) == 0
+    assert log.parse_errors(spark) == 1 and log.rejects(spark).first().data == "no event"
     totals = {(r.team, r.window_start): r.total_score for r in teams.window_totals(spark).collect()}
     assert totals[("a", "2025-06-02 10:00:00.000")] == 325 + 39

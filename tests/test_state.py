@@ -22,9 +22,9 @@ def test_missing_state_is_empty_and_unreadable_state_raises(spark, scratch):
 
 def test_clock_is_kept_to_the_microsecond(spark, scratch):
     progress = Progress(scratch)
-    assert progress.read(spark, -1) == (None, 0)
-    progress.write(spark, 0, 1761438600000001, 2)  # in the hour that Berlin has twice
-    assert progress.read(spark, 0) == (1761438600000001, 2)
+    assert progress.clock(spark, -1) is None and progress.last_batch(spark) == -1
+    progress.write(spark, 0, 1761438600000001, None, 0)  # in the hour that Berlin has twice
+    assert progress.clock(spark, 0) == 1761438600000001 and progress.last_batch(spark) == 0
 
 
 def test_expired_windows_are_pruned_without_on_time_events(spark):
