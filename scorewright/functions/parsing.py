@@ -52,18 +52,17 @@ WHITE_SPACE = _white_space()
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-# One CSV field: quoted (with an optional literal tail), unquoted, or empty.
-_QUOTED = r'"(?:[^"]++|"")*+"[^,]*+'
-_UNQUOTED = r'[^,"][^,]*+'
-FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
-# A whole line of four or more well-formed fields (no quote left open).
-FOUR_OR_MORE_FIELDS = f"^(?:{FIELD},){{3}}{FIELD}(?:,{FIELD})*+$"
 INTEGER_TEXT = r"^[+-]?[0-9]+(?:_[0-9]+)*$"
 
 
-def _nth_field(line: Column, n: int) -> Column:
+def _field(separator: str) -> str:
+    """One field: quoted (with an optional literal tail), unquoted, or empty."""
+    return f'(?:"(?:[^"]++|"")*+"[^{separator}]*+|[^{separator}"][^{separator}]*+|)'
+
+
+def _nth_field(line: Column, n: int, separator: str) -> Column:
     """Raw text of the n-th (0-based) field of a line that has quotes in it."""
-    return F.regexp_extract(line, f"^(?:{FIELD},){{{n}}}({FIELD})", 1)
+    return F.regexp_extract(line, f"^(?:{_field(separator)}{separator}){{{n}}}({_field(separator)})", 1)
 
 
 def _unquote(raw: Column) -> Column:
@@ -73,17 +72,19 @@ def _unquote(raw: Column) -> Column:
     return F.when(raw.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)).otherwise(raw)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = ",") -> Column:
     """First four field values of a line as ARRAY<STRING>, or NULL when the line is not
     four or more well-formed fields.
 
     Lines without any quote (nearly all of them) take a plain ``split``; the regex path
     runs only for lines that contain a quote.
     """
-    plain = F.split(line, ",", 5)
+    field = _field(separator)
+    plain = F.split(line, separator, 5)
     plain_ok = F.size(plain) >= 4
-    quoted_ok = line.rlike(FOUR_OR_MORE_FIELDS)
-    quoted = F.array(*[_unquote(_nth_field(line, n)) for n in range(4)])
+    # The whole line must be four or more well-formed fields, with no quote left open.
+    quoted_ok = line.rlike(f"^(?:{field}{separator}){{3}}{field}(?:{separator}{field})*+$")
+    quoted = F.array(*[_unquote(_nth_field(line, n, separator)) for n in range(4)])
     return (
         F.when(~line.contains('"'), F.when(plain_ok, F.slice(plain, 1, 4)))
         .when(quoted_ok, quoted)
@@ -105,15 +106,16 @@ def epoch_millis_to_time(ms: Column) -> Column:
     return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), F.timestamp_millis(ms))
 
 
-def parse_lines(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``valid`` (never null), user, team, score and event_time.
+def parse_lines(df: DataFrame, line: str, keep: list[str], separator: str = ",") -> DataFrame:
+    """``keep`` columns plus ``valid`` (never null), user, team, score and event_time. Fields may be
+    separated by a tab or a semicolon instead; commas are then ordinary text.
 
     The steps are separate projections so that each sub-expression is evaluated once
     per row, and the result comes out of a Generate so that Catalyst cannot copy the
     parse into a filter pushed below it.
     """
     kept = [F.col(c) for c in keep]
-    fields = df.select(*kept, split_fields(F.col(line)).alias("_f"))
+    fields = df.select(*kept, split_fields(F.col(line), separator).alias("_f"))
     texts = fields.select(
         *kept,
         F.col("_f"),

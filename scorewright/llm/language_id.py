@@ -11,11 +11,12 @@ and a threshold is set below which a prediction is not reliable.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +28,12 @@ DIMENSIONS = 16
 #: Labelled documents of each language that training is expected to sample.
 SAMPLE_PER_LANGUAGE = 1_000
 UNKNOWN = "und"
+#: Subwords that count in no bucket are added to each text, so that a few letters say little.
+NEUTRAL = 100
 
 
 def subword_counts(text: str) -> np.ndarray:
-    """How often each bucket's subwords occur in the whole text, as shares of all of them."""
+    """How often each bucket's subwords occur in the whole text, as shares of all and the neutral ones."""
     data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
     counts = np.zeros(BUCKETS, np.int64)
     codes = data
@@ -38,7 +41,7 @@ def subword_counts(text: str) -> np.ndarray:
         codes = (codes[:-1] << 8) | data[width - 1 :]
         mixed = (codes + np.uint32(width)) * np.uint32(2654435761)
         counts += np.bincount(mixed >> np.uint32(18), minlength=BUCKETS)
-    return (counts / max(counts.sum(), 1)).astype(np.float32)
+    return (counts / (counts.sum() + NEUTRAL)).astype(np.float32)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -78,36 +81,50 @@ def training_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) ->
     return labelled.join(sizes, F.col("lang") == F.col("of")).filter(draw < per_language / F.col("n")).drop("of", "n")
 
 
+def _dense(features: pa.StructArray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives rows of ``features`` with all buckets. They stay packed otherwise."""
+    buckets, shares = features.field("buckets"), features.field("shares")
+    offsets, buckets, shares = buckets.offsets.to_numpy(), buckets.values.to_numpy(), shares.values.to_numpy()
+
+    def rows(index: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(index), BUCKETS), np.float32)
+        for i, row in enumerate(index):
+            of_row = slice(offsets[row], offsets[row + 1])
+            out[i, buckets[of_row]] = shares[of_row]
+        return out
+
+    return rows
+
+
 def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int = 12, rate: float = 200.0, accuracy: float = 0.99) -> LanguageModel:
-    """Train on ``docs`` (doc_id, text, lang). A fifth of the sample calibrates.
+    """Train on ``docs`` (doc_id, text, lang). A fifth of the sample calibrates, each document once
+    whole and once as a few words of it, so that scores are right for short texts too.
 
     The threshold is the lowest score at or above which ``accuracy`` of the calibration
-    documents are right. Without labelled texts the model knows no language.
+    texts are right. Without labelled texts the model knows no language.
     """
     features = F.pandas_udf(_features, "buckets array<int>, shares array<float>")
-    sample = training_sample(docs, per_language).select("doc_id", "lang", features("text").alias("f"))
-    rows = sample.select("doc_id", "lang", "f.*").toPandas().sort_values(["doc_id", "lang"], ignore_index=True)
-    languages = sorted(set(rows["lang"]))
+    draw = [F.pmod(F.xxhash64(F.lit(name), "doc_id"), F.greatest(most, F.lit(1))) for name, most in (("place", F.length("text")), ("length", F.lit(60)))]
+    few_words = F.substring("text", draw[0].cast("int") + 1, draw[1].cast("int") + 5)
+    sample = training_sample(docs, per_language).select("doc_id", "lang", features("text").alias("whole"), features(few_words).alias("few"))
+    rows = sample.toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")]).combine_chunks()
+    whole, few = (_dense(pa.concat_arrays(rows[name].chunks)) if len(rows) else None for name in ("whole", "few"))
+    spoken = rows["lang"].to_pylist()
+    languages = sorted(set(spoken))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
-    truth = rows["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
+    truth = np.searchsorted(languages, spoken)
     random = np.random.default_rng(0)
     order = random.permutation(len(rows))
     cut = max(len(rows) // 5, 1) if len(rows) >= 20 else 0
     held, train = order[:cut], order[cut:]
 
-    def dense(index: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(index), BUCKETS), np.float32)
-        for i, row in enumerate(index):
-            out[i, rows["buckets"][row]] = rows["shares"][row]
-        return out
-
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = random.normal(0, 0.1, (DIMENSIONS, len(languages))).astype(np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for batch in np.array_split(random.permutation(train), -(-len(train) // 32)):
-            x = dense(batch)
+            x = whole(batch)
             hidden = x @ embeddings
             error = _softmax(hidden @ weights)
             error[np.arange(len(batch)), truth[batch]] -= 1
@@ -117,14 +134,16 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int =
             embeddings -= step * (x.T @ back)
     model = LanguageModel(languages, embeddings @ weights)
     if cut:
-        _calibrate(model, np.concatenate([dense(part) @ model.logits for part in np.array_split(held, max(cut // 256, 1))]), truth[held], accuracy)
+        parts = np.array_split(held, -(-cut // 64))
+        logits = [dense(part) @ model.logits for dense in (whole, few) for part in parts]
+        _calibrate(model, np.concatenate(logits), np.tile(truth[held], 2), accuracy)
     return model
 
 
 def _calibrate(model: LanguageModel, logits: np.ndarray, truth: np.ndarray, accuracy: float) -> None:
     """Set the temperature of least log loss, then the threshold."""
     each = np.arange(len(truth))
-    model.temperature = float(min(np.geomspace(0.05, 20, 60), key=lambda t: -np.log(_softmax(logits / t)[each, truth] + 1e-12).mean()))
+    model.temperature = float(min(np.geomspace(0.001, 20, 100), key=lambda t: -np.log(_softmax(logits / t)[each, truth] + 1e-12).mean()))
     scores = _softmax(logits / model.temperature)
     best, right = scores.max(axis=1), scores.argmax(axis=1) == truth
     order = np.argsort(-best)

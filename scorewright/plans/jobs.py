@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -347,3 +348,59 @@ def run_text_reports(spark: SparkSession, pattern: str, report: str, team_table:
     run = run_user_score(spark, lines, report)
     run_hourly_team_score(spark, lines, team_table)
     return run
+
+
+def team_total_versions(events: DataFrame) -> DataFrame:
+    """Every version of the hourly team totals of ``events`` (team, score, event_time, known_on).
+
+    A total starts on the first day that an event of its window is known. It has a new version on each
+    later day that changes it, and the old one is valid until then.
+    """
+    key = ["team", "window_start"]
+    by_day = Window.partitionBy(*key).orderBy("valid_from")
+    daily = events.groupBy("team", window_start(F.col("event_time"), 60).alias("window_start"), F.col("known_on").alias("valid_from")).agg(F.sum("score").alias("added"))
+    totals = daily.withColumn("total_score", F.sum("added").over(by_day))
+    changed = totals.withColumn("before", F.lag("total_score").over(by_day)).filter("before IS NULL OR before <> total_score")
+    return changed.select("team", window_label(F.col("window_start")).alias("window_start"), "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), "total_score")
+
+
+def team_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all versions of the hourly team totals as files landed, and return them."""
+    landed = tables.score_files(spark, folder).select("path", F.to_date("landed_at").alias("known_on"))
+    events = parse_lines(tables.score_lines(spark, folder), "line", ["path"]).filter("valid").join(landed, "path")
+    table = work_dir(spark, "team_table_versions")
+    team_total_versions(events).write.parquet(table)
+    return spark.read.parquet(table)
+
+
+#: Epoch times in this range are seconds: as milliseconds they would fall in early 1970.
+SECONDS = (1_000_000_000, 9_999_999_999)
+
+
+def run_repair(spark: SparkSession, ingested: str, root: str) -> str:
+    """Recover events from the tables that :func:`run_ingest_lines` wrote to ``ingested``.
+
+    Quarantined lines are read again with tabs, or else with semicolons, between their fields. Times
+    in seconds, in these lines and in those that were valid at once, become milliseconds. Writes
+    ``events`` and, for lines that stay invalid, ``quarantine`` under ``root``.
+    """
+    place = ["path", "line_no"]
+    found = [ingested_events(spark, ingested).withColumn("separator_fixed", F.lit(False))]
+    rejects = ingested_rejects(spark, ingested)
+    for separator in ("\t", ";"):
+        parsed = materialize(parse_lines(rejects, "line", [*place, "line"], separator))
+        found.append(parsed.filter("valid").drop("valid", "line").withColumn("separator_fixed", F.lit(True)))
+        rejects = parsed.filter("NOT valid").select(*place, "line")
+    number = F.unix_millis("event_time")
+    events = reduce(DataFrame.unionByName, found).withColumn("seconds_fixed", number.between(*SECONDS))
+    events = events.withColumn("event_time", F.when(F.col("seconds_fixed"), F.timestamp_millis(number * 1000)).otherwise(F.col("event_time")))
+    events.select(*place, "user", "team", "score", "event_time", "separator_fixed", "seconds_fixed").write.parquet(os.path.join(root, "events"))
+    rejects.write.parquet(os.path.join(root, "quarantine"))
+    return root
+
+
+def repair_events_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed lines, repair what can be repaired and return all events."""
+    root = work_dir(spark, "repaired")
+    run_ingest_lines(spark, tables.score_lines(spark, folder), os.path.join(root, "ingested"))
+    return spark.read.parquet(os.path.join(run_repair(spark, os.path.join(root, "ingested"), root), "events"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from scorewright.functions.timefmt import processing_time_label, window_label
 from scorewright.operators import panes as P
 from scorewright.plans.inputs import line_events, message_events
+from scorewright.plans.totals import message_team_hourly_totals, message_user_totals
+from scorewright.session import work_dir
 
 TEAM_PANE_COLUMNS = ["team", "window_start", "timing", "pane_index", "total_score"]
 
@@ -151,3 +153,32 @@ def team_panes_batch(spark: SparkSession, folder: str) -> DataFrame:
     # In event-time order the clock never passes a window before its last event arrives,
     # so every event is on time and no clock is needed.
     return _labelled(P.team_panes(ev, P.event_time_arrival(), 60, 0, with_clock=False).panes)
+
+
+def leader_board_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each live total is from the full total of the same messages.
+
+    A live total is that of the latest pane. It misses events after that pane and, for teams, those
+    that came too late. Every key with an event has a row.
+    """
+    users = message_user_totals(spark, folder).join(
+        user_latest_pane_total(spark, folder).select("user", F.col("total_score").alias("live_total")), "user", "left"
+    )
+    key = ["team", "window_start"]
+    teams = message_team_hourly_totals(spark, folder).join(
+        team_window_latest_total(spark, folder).select(*key, F.col("total_score").alias("live_total")), key, "left"
+    )
+
+    def rows(totals: DataFrame, target: str) -> DataFrame:
+        names = [F.col(name) if name in totals.columns else F.lit(None).cast("string").alias(name) for name in ("team", "user", "window_start")]
+        missing = F.col("total_score") - F.coalesce("live_total", F.lit(0))
+        return totals.select(F.lit(target).alias("target"), *names, "live_total", F.col("total_score").alias("full_total"), missing.alias("missing_score"))
+
+    return rows(users, "users").union(rows(teams, "teams"))
+
+
+def leader_board_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the audit of the live totals and return it."""
+    table = work_dir(spark, "leader_board_audit")
+    leader_board_audit(spark, folder).write.parquet(table)
+    return spark.read.parquet(table)

@@ -10,13 +10,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.operators.ranking import with_rank
 from scorewright.operators.sessions import sessions
 from scorewright.plans.inputs import line_events
-from scorewright.session import work_dir
+from scorewright.session import materialize, work_dir
 
 
 @dataclass(frozen=True)
@@ -123,3 +125,42 @@ def player_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     table = work_dir(spark, "player_profiles")
     player_profiles(line_events(spark, folder, ())).write.parquet(table)
     return spark.read.parquet(table)
+
+
+HABIT_DAYS = 6
+
+
+def _habits(daily: DataFrame, today: int) -> DataFrame:
+    """What is known of each player at the start of day ``today``: on which of the last days they
+    played, and how much."""
+    ago = F.lit(today) - F.col("day")
+    played = [F.max((ago == k).cast("double")).alias(f"ago_{k}") for k in range(1, HABIT_DAYS + 1)]
+    recent = F.sum(F.when(ago <= HABIT_DAYS, F.col("events")).otherwise(0))
+    return daily.filter(F.col("day") < today).groupBy("user").agg(*played, F.log1p(recent).alias("events"))
+
+
+def returning_players(events: DataFrame, today: dt.date, ahead: int = 4, season: Season = JUNE) -> DataFrame:
+    """For each player of the season before ``today``, the probability of an event in the next ``ahead``
+    days: user and return_probability.
+
+    A logistic regression learns from the same question asked ``ahead`` days earlier, whose answer is
+    known today. No later event is used.
+    """
+    now = (today - season.first).days
+    known = season.events(events).filter(F.col("day") < now)
+    daily = materialize(known.groupBy("user", "day").agg(F.count(F.lit(1)).alias("events")))
+    came = daily.filter(F.col("day") >= now - ahead).select("user", F.lit(1.0).alias("came")).distinct()
+    lessons = materialize(_habits(daily, now - ahead).join(came, "user", "left").fillna(0.0, "came"))
+    players = _habits(daily, now)
+    if lessons.isEmpty():
+        return players.select("user", F.lit(0.5).alias("return_probability"))
+    habits = [name for name in players.columns if name != "user"]
+    learner = LogisticRegression(featuresCol="habits", labelCol="came", regParam=0.001)
+    model = learner.fit(VectorAssembler(inputCols=habits, outputCol="habits").transform(lessons))
+    score = sum((F.col(name) * float(weight) for name, weight in zip(habits, model.coefficients, strict=True)), F.lit(model.intercept))
+    return players.select("user", (1 / (1 + F.exp(-score))).alias("return_probability"))
+
+
+def returning_players_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which players of the first ten days of June's season will come back in the next four."""
+    return returning_players(line_events(spark, folder, ()), dt.date(2025, 6, 12))
