@@ -210,18 +210,17 @@ def request_team_scores(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def run_requested_reports(spark: SparkSession, lines: DataFrame, requests: DataFrame, tables_root: str) -> DataFrame:
-    """Run every valid request and append its rows to its target table under ``tables_root``.
+    """Run every valid request and append its rows to the table it names, a folder in ``tables_root``.
 
-    Requests without a table name go to ``leader_board``. Returns all rows written.
+    Requests without a table name go to ``leader_board``. All requests share one pass over the lines.
+    Returns all rows written, with their request.
     """
     bounds = request_bounds(requests).withColumn("table_name", F.coalesce("table_name", F.lit("leader_board")))
     rows = request_team_scores(parse_lines(lines, "line", []).filter("valid"), bounds)
-    targeted = rows.join(bounds.select("request_id", "table_name"), "request_id")
-    project = [F.col(c).cast(t) for c, t in sinks.TEAM_TABLE_SCHEMA.items()]
-    targeted.select(*project, "request_id", "table_name").write.mode("append").partitionBy("table_name").parquet(
-        tables_root
-    )
-    return spark.read.parquet(tables_root).select("request_id", "team", "window_start", "total_score")
+    targeted = materialize(rows.join(bounds.select("request_id", "table_name"), "request_id"))
+    for target in bounds.filter("valid").select("table_name").distinct().collect():  # as many as there are requests at most
+        sinks.append_table(targeted.filter(F.col("table_name") == target.table_name), os.path.join(tables_root, target.table_name), sinks.TEAM_TABLE_SCHEMA)
+    return targeted.select("request_id", "team", "window_start", "total_score")
 
 
 def hourly_team_score_requests(spark: SparkSession, folder: str) -> DataFrame:
