@@ -141,9 +141,15 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int =
 
 
 def _calibrate(model: LanguageModel, logits: np.ndarray, truth: np.ndarray, accuracy: float) -> None:
-    """Set the temperature of least log loss, then the threshold."""
+    """Set the temperature of least log loss, then the threshold.
+
+    One text more than were seen is taken to be wrong, so that a sample without errors doesn't make
+    every score a certainty.
+    """
     each = np.arange(len(truth))
-    model.temperature = float(min(np.geomspace(0.001, 20, 100), key=lambda t: -np.log(_softmax(logits / t)[each, truth] + 1e-12).mean()))
+    target = np.full(logits.shape, 1 / (len(truth) + 2) / max(logits.shape[1] - 1, 1))
+    target[each, truth] = 1 - 1 / (len(truth) + 2)
+    model.temperature = float(min(np.geomspace(0.001, 20, 100), key=lambda t: -(target * np.log(_softmax(logits / t) + 1e-12)).sum()))
     scores = _softmax(logits / model.temperature)
     best, right = scores.max(axis=1), scores.argmax(axis=1) == truth
     order = np.argsort(-best)

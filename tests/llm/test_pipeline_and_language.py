@@ -41,10 +41,11 @@ def test_pipeline_drops_what_its_stages_find(spark, scratch):
 
 
 def test_a_single_letter_is_no_reliable_sign_of_a_language(spark):
-    draw = random.Random(8)
-    parts = {"aa": ["ka", "lo", "mi", "te"], "bb": ["she", "tra", "on", "el"]}
-    texts = [(i, " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(80)), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
+    """Two made-up languages with the same syllables, each used more often by one of them."""
+    draw, syllables = random.Random(8), ["ka", "lo", "mi", "te", "on", "el"]
+    often = {"aa": [5, 5, 5, 1, 1, 1], "bb": [1, 1, 1, 5, 5, 5]}
+    texts = [(i, " ".join("".join(draw.choices(syllables, often[lang], k=3)) for _ in range(80)), lang) for i, lang in enumerate(["aa", "bb"] * 150)]
     model = language_id.fit(spark.createDataFrame(texts, "doc_id BIGINT, text STRING, lang STRING"))
-    short = spark.createDataFrame([("t",), ("kalomi telolo mikate lokami",)], "text STRING")
+    short = spark.createDataFrame([("k",), ("kalomi lolomi mikalo lokami kamilo mimika lomika",)], "text STRING")
     letter, words = (row.guess for row in short.select(language_id.predict(spark, model, "text").alias("guess")).collect())
     assert letter.score < 0.9 < words.score and not letter.reliable and (words.lang_pred, words.reliable) == ("aa", True)
