@@ -32,6 +32,8 @@ SEGMENT = 1 << 20
 BLOCK = 1 << 21
 #: Pieces of one anchor that surely fit a block; a piece has less than two lengths.
 CROWD = BLOCK // (2 * LENGTH)
+#: Pieces of a text that are passed on at a time.
+PIECES = 50_000
 
 
 def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -43,7 +45,11 @@ def string_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def pieces(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(anchor, begin, end) arrays: strings that start in [begin, end) share that anchor."""
+    """(anchor, begin, end) arrays: strings that start in [begin, end) share that anchor.
+
+    A piece has at most ``LENGTH`` strings. In a text that repeats itself, as one of a single
+    letter does, the anchor stays the same while its place moves on; that is no new piece.
+    """
     spot = np.uint64(2 * SEGMENT - 1)
     for at in range(0, len(data) - LENGTH + 1, SEGMENT):
         grams = string_hashes(data[at : at + SEGMENT + LENGTH - 1], GRAM)
@@ -52,8 +58,12 @@ def pieces(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
             step = min(width, LENGTH - GRAM + 1 - width)
             lowest = np.minimum(lowest[:-step], lowest[step:])
             width += step
-        begins = np.flatnonzero(np.diff(lowest, prepend=~lowest[:1]))
-        yield grams[(lowest[begins] & spot).astype(np.int64)].view(np.int64), begins + at, np.append(begins[1:], len(lowest)) + at
+        anchors = grams[(lowest & spot).astype(np.int64)]
+        changes = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+        strings = np.diff(np.append(changes, len(anchors)))
+        parts = -(-strings // LENGTH)
+        begins = np.repeat(changes, parts) + LENGTH * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        yield anchors[begins].view(np.int64), begins + at, np.append(begins[1:], len(anchors)) + at
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,10 +78,12 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted piece."""
     for batch in batches:
         for row, data, wanted in zip(batch.column("row").to_pylist(), utf8(batch.column("text")), batch.column("wanted").to_pylist(), strict=True):
-            columns = [pa.array([piece["anchor"] for piece in wanted], pa.int64()), pa.array([row] * len(wanted), pa.int64()), pa.array([piece["begin"] for piece in wanted], pa.int64())]
-            columns.append(pa.array([piece["crowded"] for piece in wanted], pa.bool_()))
-            columns.append(pa.array([data[piece["begin"] : piece["end"] + LENGTH - 1].tobytes() for piece in wanted], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "row", "begin", "crowded", "piece"])
+            for at in range(0, len(wanted), PIECES):
+                part = wanted[at : at + PIECES]
+                columns = [pa.array([piece["anchor"] for piece in part], pa.int64()), pa.array([row] * len(part), pa.int64()), pa.array([piece["begin"] for piece in part], pa.int64())]
+                columns.append(pa.array([piece["crowded"] for piece in part], pa.bool_()))
+                columns.append(pa.array([data[piece["begin"] : piece["end"] + LENGTH - 1].tobytes() for piece in part], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "row", "begin", "crowded", "piece"])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

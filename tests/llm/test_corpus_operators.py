@@ -42,6 +42,7 @@ def test_exact_copies_equal_their_sql(spark, docs, texts):
     con.execute("CREATE TABLE documents (doc_id BIGINT, text VARCHAR)")
     con.executemany("INSERT INTO documents VALUES (?, ?)", texts)
     assert [tuple(row) for row in got] == sorted(con.execute(exact_dedup.EXACT_COPIES_SQL).fetchall())
+    assert sorted(exact_dedup.exact_copies(docs, capacity=2).collect()) == got
     split = exact_dedup.directory(spark.range(64).selectExpr("(id - 32) << 58 AS key"), capacity=20, max_depth=4).collect()
     assert len(split) == 16 and len({row.bucket for row in split}) == 4
 
@@ -104,6 +105,22 @@ def test_repeated_strings_to_the_byte(docs, texts):
     assert sorted(map(tuple, repeated_strings.without_repeats(docs, crowd=1).collect())) == sorted(expected)
 
 
+def test_index_buckets_stay_within_their_capacity(spark, scratch):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "concat('text ', id % 1000) AS text")
+    index, _ = exact_dedup.build_index(texts, f"{scratch}/index", capacity=100)
+    sizes = [row["count"] for row in index.groupBy("bucket").count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) >= 10 and max(sizes) <= 100
+    assert index.filter("group_size = 3 AND keep_id < 1000").count() == 1000
+
+
+def test_long_texts_that_repeat_themselves(spark):
+    """Ten million times one letter, and a line over and over that another text has once."""
+    line = " ".join(_prose(50, 90))
+    rows = [(1, "a" * 10_000_000), (2, (line + "\n") * 3000), (3, "before " + line + " after"), (4, "a" * 399)]
+    found = repeated_strings.without_repeats(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert {row.doc_id: row.n_bytes - row.n_removed for row in found} == {1: 0, 2: 0, 3: len("before  after"), 4: 399}
+
+
 def test_edited_items_are_found(spark, docs):
     item = _prose(1, 60)[20:60]
     for place in (5, 17, 30):
