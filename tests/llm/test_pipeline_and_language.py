@@ -40,6 +40,22 @@ def test_pipeline_drops_what_its_stages_find(spark, scratch):
     assert stages["decontamination"] == {403}
 
 
+def test_stages_keep_one_row_of_each_group(spark, scratch):
+    """Made-up rows that repeat an id, have none, or bring columns that stages use themselves."""
+    draw = random.Random(6)
+    one, two, three = (_prose(draw, 120) for _ in range(3))
+    near = [*two[:60], "changed", *two[61:]]
+    rows = [(1, one), (1, one), (None, one), (2, two), (None, near), (None, three), (None, three), (3, near), (None, [])]
+    docs = spark.createDataFrame([(i, " ".join(words), "a", 5, "x") for i, words in rows], "doc_id BIGINT, text STRING, source STRING, size BIGINT, kept STRING")
+    exact = corpus_pipeline.without_copies(spark, docs, scratch)
+    assert exact.columns == docs.columns
+    left = sorted((row.doc_id or 0, row.text) for row in exact.collect())
+    assert left == sorted([(1, " ".join(one)), (2, " ".join(two)), (3, " ".join(near)), (0, " ".join(three)), (0, "")])
+    apart = corpus_pipeline.without_near_copies(spark, exact, scratch)
+    assert sorted((row.doc_id or 0, row.text) for row in apart.collect()) == sorted([(1, " ".join(one)), (2, " ".join(two)), (0, " ".join(three)), (0, "")])
+    assert all(row.taken <= 2 * 120 for row in corpus_pipeline.mixed(spark, apart, scratch).collect())
+
+
 def test_a_single_letter_is_no_reliable_sign_of_a_language(spark):
     """Two made-up languages with the same syllables, each used more often by one of them."""
     draw, syllables = random.Random(8), ["ka", "lo", "mi", "te", "on", "el"]
