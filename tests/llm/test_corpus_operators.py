@@ -121,6 +121,20 @@ def test_long_texts_that_repeat_themselves(spark):
     assert {row.doc_id: row.n_bytes - row.n_removed for row in found} == {1: 0, 2: 0, 3: len("before  after"), 4: 399}
 
 
+def test_short_texts_that_repeat_themselves(spark):
+    """Texts under two lengths, made up of one short string over and over, and one cut off in it."""
+    length = repeated_strings.LENGTH
+    bodies = {k: (str(k) + "abcdefghijklmnopqrstuvwxyz" * 20)[:k] * (700 // k) + "." * (k % 3) for k in (1, 7, 60, 170, 299)}
+    bodies |= {1000: "z" * length, 1001: "y" * (length + 1), 1002: " ".join(_prose(3, 100))[: length + 50]}
+    expected = {}
+    for i, body in bodies.items():
+        times = Counter(body[k : k + length] for k in range(len(body) - length + 1))
+        expected[i] = len({x for k in range(len(body) - length + 1) if times[body[k : k + length]] > 1 for x in range(k, k + length)})
+    found = repeated_strings.without_repeats(spark.createDataFrame(list(bodies.items()), "doc_id BIGINT, text STRING")).collect()
+    assert {row.doc_id: row.n_removed for row in found} == expected
+    assert expected[1] == 700 and expected[1000] == 0 and expected[1001] == length + 1
+
+
 def test_edited_items_are_found(spark, docs):
     item = _prose(1, 60)[20:60]
     for place in (5, 17, 30):
