@@ -43,3 +43,18 @@ def test_team_table_of_text_files(spark, lines, scratch):
     once = [("blue", 1, "2025-06-02 11:00:00.000"), ("blue", 7, "2025-06-02 10:00:00.000"), ("red", -2, "2025-06-02 10:00:00.000")]
     assert sorted(map(tuple, written.select("team", "total_score", "window_start").collect())) == sorted(once * 2)
     assert run.parse_errors == 3
+
+
+def test_lines_stay_where_they_are_when_few_files_have_a_mark(spark, scratch):
+    """The marked files are sent to the lines, whatever size Spark takes them for."""
+    with open(os.path.join(scratch, "marked.csv"), "w", encoding="utf-8-sig") as file:
+        file.write("a,b\nc,d\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_text_lines(spark, os.path.join(scratch, "*.csv"))
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.line for row in lines.collect()) == ["c,d", "\ufeffa,b"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
