@@ -15,7 +15,7 @@ from scorewright.functions.timefmt import processing_time_label, window_label
 from scorewright.operators import panes as P
 from scorewright.plans.inputs import line_events, message_events
 from scorewright.plans.totals import message_team_hourly_totals, message_user_totals
-from scorewright.session import work_dir
+from scorewright.session import materialize, work_dir
 
 TEAM_PANE_COLUMNS = ["team", "window_start", "timing", "pane_index", "total_score"]
 
@@ -46,7 +46,7 @@ def leader_board_team_panes(spark: SparkSession, folder: str) -> DataFrame:
 
 def leader_board_user_panes(spark: SparkSession, folder: str, every: int = 10) -> DataFrame:
     """A user's running total at every 10th message in publish-time order."""
-    return P.user_panes(message_events(spark, folder, ("publish_time",)), P.message_arrival(), every)
+    return P.user_panes(materialize(message_events(spark, folder, ("publish_time",)).drop("team")), P.message_arrival(), every)
 
 
 def stream_team_panes_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +143,7 @@ def user_latest_pane_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_panes_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Replay of the user leaderboard over landed lines in event-time order."""
-    return P.user_panes(line_events(spark, folder, ()), P.event_time_arrival())
+    return P.user_panes(materialize(line_events(spark, folder, ()).drop("team")), P.event_time_arrival())
 
 
 def team_panes_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import panes as P
 from scorewright.operators.ingest import parse_events
+from scorewright.operators.running import running_totals
 from scorewright.sources import streams
 from scorewright.streaming import leaderboard as LB
 from scorewright.streaming.ingest import EventLog
@@ -33,6 +34,34 @@ def test_user_panes_every_tenth_event(spark):
         assert [r.pane_index for r in got] == list(range(len(expected)))
 
 
+def test_running_totals_do_not_depend_on_chunks(spark):
+    """One user with most events, cut into minutes or not, after earlier input."""
+    rows = spark.range(2000).selectExpr("if(id % 5 = 0, concat('u', id % 7), 'busy') AS user", "id % 13 - 4 AS score", "timestamp_seconds(id * 7919 % 2000) AS publish_time")
+    before = spark.createDataFrame([("busy", 3, 100), ("u1", 1, 5)], "user STRING, n0 BIGINT, sum0 BIGINT")
+    minute = P.message_arrival().chunk
+    whole, cut = (
+        sorted(running_totals(rows, ["user"], minute, ["publish_time"], "score", before, crowd).select("user", "publish_time", "_n", "_run").collect())
+        for crowd in (5000, 100)
+    )
+    assert whole == cut and len(cut) == 2000
+    assert max(row._n for row in cut if row.user == "busy") == 1603
+
+
+def test_user_stream_continues_from_notes_and_past_totals(spark, scratch):
+    """Seven micro-batches with a snapshot at every second one; a user without events is kept."""
+    past = spark.createDataFrame([("a", 1000), ("idle", 7)], "user STRING, total BIGINT")
+    users = LB.UserPaneStream(scratch, past=past, snapshot=2)
+    for batch_id in range(7):
+        name = "a" if batch_id != 3 else "b"
+        events = spark.range(batch_id * 5, batch_id * 5 + 5).selectExpr(f"'{name}' AS user", "timestamp_seconds(id) AS publish_time", "timestamp_seconds(id) AS event_time", "1L AS score")
+        users.process(events, batch_id)
+        users.process(events, batch_id)  # as after a crash
+    live = users.panes(spark).filter("timing = 'LIVE'").orderBy("pane_index").collect()
+    assert [(row.user, row.pane_index, row.total_score) for row in live] == [("a", 1, 1010), ("a", 2, 1020), ("a", 3, 1030)]
+    assert {tuple(row) for row in users.totals_before(spark, 7).collect()} == {("a", 30, 1030, 1), ("b", 5, 5, 0), ("idle", 0, 7, 1)}
+    assert sorted(name for name in os.listdir(users.state_path) if "=" in name) == [f"batch_id={n}" for n in (4, 5, 6)]
+
+
 def _script(spark):
     """Five arrivals: team a fills window 10:00, team b moves the clock."""
     day = dt.datetime(2025, 6, 2)
