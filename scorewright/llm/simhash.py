@@ -9,8 +9,8 @@ segment, and then some value lies within one bit of both. So every fingerprint i
 values that are within one bit of either segment, and only those listed together are compared.
 
 Equal fingerprints take part once. Those listed under one value are first compared with the
-smallest of them; after that only those not yet connected are, and those are listed anew by values of
-the other segment, so a large group is never compared pair by pair.
+smallest of them; after that only those not yet connected are. Large groups of those are listed anew by
+values of the other segment, so only small ones are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def _listed(segments: list[Column], bits: int) -> Column:
     """Every value within one bit of a segment, for all segments; the number of the segment is
     kept above its ``bits``."""
     masks = [0, *(1 << bit for bit in range(bits))]
-    return F.explode(F.array(*(segment.bitwiseXOR(F.lit(mask + (at << bits)).cast("long")) for at, segment in enumerate(segments) for mask in masks)))
+    return F.array(*(segment.bitwiseXOR(F.lit(mask + (at << bits)).cast("long")) for at, segment in enumerate(segments) for mask in masks))
 
 
 def _cut(number: Column, bits: int) -> list[Column]:
@@ -99,7 +99,7 @@ def close_links(prints: DataFrame, most: int = 4) -> DataFrame:
     spark = prints.sparkSession
     near = F.bit_count(F.col("x.print").bitwiseXOR(F.col("y.print"))) <= most
 
-    listed = prints.select("print", _listed(_cut(F.col("print"), SEGMENT_BITS), SEGMENT_BITS).alias("key")).repartition("key")
+    listed = prints.select("print", F.explode(_listed(_cut(F.col("print"), SEGMENT_BITS), SEGMENT_BITS)).alias("key")).repartition("key")
     shared = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("print").alias("hub")).filter("n > 1").drop("n")
     path = work_dir(spark, "listed-prints")
     listed.join(shared, "key").write.parquet(path)
@@ -109,11 +109,13 @@ def close_links(prints: DataFrame, most: int = 4) -> DataFrame:
     first = materialize(listed.filter((F.col("print") != F.col("hub")) & hubs).select(F.col("hub").alias("a"), F.col("print").alias("b")).distinct())
     groups = components(first).select(F.col("node").alias("print"), "component")
     grouped = listed.drop("hub").join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    apart = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key", "n")
     # The key holds one segment; the bits of the other tell apart what is listed under it.
     other = F.when(F.col("key") < F.lit(1 << SEGMENT_BITS), _cut(F.col("print"), SEGMENT_BITS)[1]).otherwise(_cut(F.col("print"), SEGMENT_BITS)[0])
     half = SEGMENT_BITS // 2
-    again = materialize(grouped.join(apart, "key", "left_semi").select("key", "print", "component", _listed(_cut(other, half), half).alias("part")))
+    # Up to this size, comparing a group as it is takes no more rows than listing it anew.
+    parts = F.when(F.col("n") <= 4 * (half + 1), F.array(F.lit(-1).cast("long"))).otherwise(_listed(_cut(other, half), half))
+    again = materialize(grouped.join(apart, "key").select("key", "print", "component", F.explode(parts).alias("part")))
     met = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.component") < F.col("y.component"))
     across = again.alias("x").join(again.alias("y"), met & near).select(F.col("x.print").alias("a"), F.col("y.print").alias("b"))
     return first.union(across.distinct())

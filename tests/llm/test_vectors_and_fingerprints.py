@@ -173,6 +173,23 @@ def test_close_pairs_are_connected_wherever_their_bits_differ(spark):
     assert all({found[value] for value in chain} == {min(chain)} for chain in chains)
 
 
+@pytest.mark.parametrize("chains, anew", [(10, 1), (40, 34)])
+def test_only_large_groups_are_listed_anew(spark, monkeypatch, chains, anew):
+    """Chains of three numbers with one upper half, so all of them are listed under it."""
+    draw, listed, materialize = random.Random(4), [], simhash.materialize
+    monkeypatch.setattr(simhash, "materialize", lambda df: listed.append(materialize(df)) or listed[-1])
+    values = []
+    for _ in range(chains):
+        values.append([draw.getrandbits(32)])
+        for _ in range(2):
+            values[-1].append(values[-1][-1] ^ sum(1 << bit for bit in draw.sample(range(32), 4)))
+    prints = spark.createDataFrame([(value,) for chain in values for value in chain], "print BIGINT")
+    found = {row.node: row.component for row in simhash.components(simhash.close_links(prints)).collect()}
+    assert all({found[value] for value in chain} == {min(chain)} for chain in values)
+    again = next(df for df in listed if "part" in df.columns).filter("key = 0")
+    assert again.count() == 3 * chains * anew
+
+
 def test_long_texts_come_in_blocks(monkeypatch):
     text = " ".join(random.Random(2).choices(WORDS, k=3000)) + "  \n"
     whole = simhash.fingerprint(text.encode(), 4)
