@@ -7,6 +7,8 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from scorewright.llm import decontamination, exact_dedup, language_id, mixing, ngram_join, repeated_strings, substring_dedup, token_counts, toxicity, url_filter
@@ -92,6 +94,27 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert [i for i in range(200, 260, 2) if frozenset((i, i + 1)) not in found] == []
 
 
+def test_a_text_is_hashed_once_for_spans_in_several_rows(monkeypatch):
+    hashed, word_hashes = [], substring_dedup.word_hashes
+    monkeypatch.setattr(substring_dedup, "word_hashes", lambda text: hashed.append(text) or word_hashes(text))
+    spans = [[{"pair": k, "side": 0, "begin": k, "end": k + 60}] for k in range(3)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 1, 2], "row": [8, 8, 9], "text": [" ".join(_prose(k, 90)) for k in (1, 1, 2)], "spans": spans})
+    assert [len(runs) for part in substring_dedup._slices([batch]) for runs in part.column("runs").to_pylist()] == [60, 60, 60]
+    assert len(hashed) == 2
+
+
+def test_shared_runs_have_the_similarity_of_their_sets():
+    draw = np.random.default_rng(4)
+    for size in (60, 10_000):  # with and without values that repeat
+        x = draw.integers(0, size, 200).astype(np.int64)
+        y = np.concatenate([draw.integers(size, 2 * size, 30), x[:90], draw.integers(size, 2 * size, 5), x[95:]])
+        found = list(substring_dedup.shared_runs(x, y))
+        assert found
+        for begin_x, end_x, begin_y, end_y, similarity in found:
+            one, two = set(x[begin_x:end_x].tolist()), set(y[begin_y:end_y].tolist())
+            assert similarity == len(one & two) / len(one | two) >= substring_dedup.SIMILARITY
+
+
 def test_repeated_strings_to_the_byte(docs, texts):
     length = repeated_strings.LENGTH
     bodies = [(i, (text or "").encode()) for i, text in texts]
