@@ -94,6 +94,25 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert [i for i in range(200, 260, 2) if frozenset((i, i + 1)) not in found] == []
 
 
+def test_passages_with_a_changed_word_are_found(spark):
+    """Made-up texts: each pair shares 52 words, but for one that is changed, put in or left out.
+    Expected are the pairs with 50 words each that are alike enough."""
+    draw, rows = random.Random(5), []
+    for i in range(200, 600, 2):
+        passage, at = _prose(4000 + i, 52), draw.randrange(52)
+        edited = passage[:at] + draw.choice([["changed"], [passage[at], "added"], []]) + passage[at + 1 :]
+        rows += [(i + k, _prose(5000 + i + k, 60) + words + _prose(6000 + i + k, 60)) for k, words in enumerate((passage, edited))]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id BIGINT, text STRING")
+    found = {frozenset((row.doc_id, row.of_doc_id)) for row in substring_dedup.repeated_passages(table).collect()}
+    texts, expected = dict(rows), []
+    for i in range(200, 600, 2):
+        one, two = ([{tuple(words[k : k + 5]) for k in range(at, at + 46)} for at in range(50, 75)] for words in (texts[i], texts[i + 1]))
+        if any(len(x & y) >= 0.8 * len(x | y) for x in one for y in two):
+            expected.append(i)
+    assert len(expected) == 200
+    assert [i for i in expected if frozenset((i, i + 1)) not in found] == []
+
+
 def test_a_text_is_hashed_once_for_spans_in_several_rows(monkeypatch):
     hashed, word_hashes = [], substring_dedup.word_hashes
     monkeypatch.setattr(substring_dedup, "word_hashes", lambda text: hashed.append(text) or word_hashes(text))
