Parse raw text files once for both reports

Symptom: raw_text_reports_job read each text file six times when some files had a byte-order mark, and parsed every line for each of its two reports.
Evidence: On 3.1 million lines the job and its input read 22.0 million rows; the two parsing stages took 39 of its task seconds.
Fix: Users and team hours are added up in one pass over the parsed lines, and both reports are written from these sums. The search for first lines of marked files opens only those files, and its result is kept.
Effect: at 1 GB of input CPU 2093 -> 1598 s, shuffle 2.09 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 15.49 -> 5.70 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8802 -> 8686 s, shuffle 12.83 -> 13.05 GB, spill 0.00 -> 0.00 GB, read 94.02 -> 64.16 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1596 -> 1524 s, shuffle 2.09 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 15.49 -> 5.70 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,7 +12,7 @@ import os
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.timefmt import (
@@ -54,9 +54,12 @@ def user_report_lines(events: DataFrame) -> DataFrame:
     return totals.select(F.format_string(USER_REPORT_FORMAT, "user", "total_score").alias("value"))
 
 
-def run_user_score(spark: SparkSession, lines: DataFrame, output: str) -> JobRun:
-    """All-time total per user from every landed line, written as text report lines."""
-    events, obs = _observed_events(lines, "line", [], "user_score")
+def run_user_score(spark: SparkSession, lines: DataFrame, output: str, parsed: tuple[DataFrame, Observation] | None = None) -> JobRun:
+    """All-time total per user from every landed line, written as text report lines.
+
+    ``parsed`` has the events of the lines and their observation, if the lines were parsed before.
+    """
+    events, obs = parsed or _observed_events(lines, "line", [], "user_score")
     sinks.write_text(user_report_lines(events), output)
     return JobRun(output, obs.get.get("parse_errors"))
 
@@ -68,6 +71,13 @@ def user_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(out)
 
 
+def _between(start_min: str, stop_min: str) -> Column:
+    """Whether an event is strictly between two minute bounds; a malformed bound raises."""
+    start = parse_minute_bound(start_min)
+    stop = parse_minute_bound(stop_min)
+    return (F.col("event_time") > F.lit(start)) & (F.col("event_time") < F.lit(stop))
+
+
 def hourly_team_scores(
     events: DataFrame,
     start_min: str = DEFAULT_START_MIN,
@@ -80,11 +90,10 @@ def hourly_team_scores(
     bound are dropped, and edge windows are partial: windows align to the epoch, not to
     the start bound.
     """
-    start = parse_minute_bound(start_min)
-    stop = parse_minute_bound(stop_min)
+    between = _between(start_min, stop_min)
     if window_minutes <= 0:
         raise ValueError("window_minutes must be positive")
-    kept = events.filter((F.col("event_time") > F.lit(start)) & (F.col("event_time") < F.lit(stop)))
+    kept = events.filter(between)
     return (
         kept.groupBy("team", window_start(F.col("event_time"), window_minutes).alias("ws"))
         .agg(F.sum("score").alias("total_score"))
@@ -99,9 +108,13 @@ def run_hourly_team_score(
     start_min: str = DEFAULT_START_MIN,
     stop_min: str = DEFAULT_STOP_MIN,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    parsed: tuple[DataFrame, Observation] | None = None,
 ) -> JobRun:
-    """Append one run's team totals to the team table at ``table`` (created if missing)."""
-    events, obs = _observed_events(lines, "line", [], "hourly_team_score")
+    """Append one run's team totals to the team table at ``table`` (created if missing).
+
+    ``parsed`` is as in :func:`run_user_score`.
+    """
+    events, obs = parsed or _observed_events(lines, "line", [], "hourly_team_score")
     rows = hourly_team_scores(events, start_min, stop_min, window_minutes)
     sinks.append_table(rows, table, sinks.TEAM_TABLE_SCHEMA)
     return JobRun(table, obs.get.get("parse_errors"))
@@ -340,12 +353,31 @@ def run_team_table_merge(spark: SparkSession, lines: DataFrame, table: str, conf
     return JobRun(table, obs.get.get("parse_errors"))
 
 
+def summed_events(events: DataFrame) -> DataFrame:
+    """Events added up in one pass: a row per user, with no ``hour``, and a row per team and hour.
+
+    ``name`` is the user or the team. Both reports have the same totals over these rows as over the
+    events. Team rows hold only events between the default bounds of the team report, with the latest
+    time among them.
+    """
+    hour, no_time = window_start(F.col("event_time"), DEFAULT_WINDOW_MINUTES), F.lit(None).cast("timestamp")
+    of_user = F.struct(F.col("user").alias("name"), no_time.alias("hour"), no_time.alias("event_time"), "score")
+    of_team = F.struct(F.col("team").alias("name"), hour.alias("hour"), "event_time", "score")
+    rows = events.select(F.inline(F.array(of_user, of_team)))
+    kept = rows.filter(F.col("hour").isNull() | _between(DEFAULT_START_MIN, DEFAULT_STOP_MIN))
+    return kept.groupBy("name", "hour").agg(F.sum("score").alias("score"), F.max("event_time").alias("event_time"))
+
+
 def run_text_reports(spark: SparkSession, pattern: str, report: str, team_table: str) -> JobRun:
     """Both reports from the raw CSV files that match ``pattern``: the user report as text files at
-    ``report``, and the hourly team rows appended to ``team_table``."""
+    ``report``, and the hourly team rows appended to ``team_table``. The lines are parsed once for both."""
     lines = read_text_lines(spark, pattern)
-    run = run_user_score(spark, lines, report)
-    run_hourly_team_score(spark, lines, team_table)
+    events, obs = _observed_events(lines, "line", [], "text_reports")
+    sums = materialize(summed_events(events))
+    users = sums.filter("hour IS NULL").withColumnRenamed("name", "user")
+    teams = sums.filter("hour IS NOT NULL").withColumnRenamed("name", "team")
+    run = run_user_score(spark, lines, report, parsed=(users, obs))
+    run_hourly_team_score(spark, lines, team_table, parsed=(teams, obs))
     return run
 
 

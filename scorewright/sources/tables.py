@@ -56,6 +56,8 @@ def team_score_history(spark: SparkSession, folder: str) -> DataFrame:
 BYTE_ORDER_MARK = "\ufeff"
 #: A list of marked files is sent to all tasks up to this many files, some tens of MB.
 FEW_FILES = 100_000
+#: Up to this many marked files are named in the filter of a scan, which then opens no others.
+FEW_NAMES = 1_000
 COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
@@ -86,10 +88,16 @@ def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
         return lines
     to_tasks = F.broadcast if files <= FEW_FILES else lambda table: table
     # Spark sorts all rows to find first lines, so only files with a mark are read for them.
-    in_order = raw.withColumns({"line": text, "place": F.monotonically_increasing_id()}).join(to_tasks(longer), "path", "left_semi")
+    if files <= FEW_NAMES:
+        of_marked = raw.filter(F.col("path").isin([row.path for row in longer.collect()]))
+    else:
+        of_marked = raw.join(to_tasks(longer), "path", "left_semi")
+    in_order = of_marked.withColumns({"line": text, "place": F.monotonically_increasing_id()})
     first = F.min_by("line", F.when(F.col("block") == 0, F.col("place")))
     marked = to_tasks(materialize(in_order.groupBy("path").agg(first.alias("line"))))
-    like_first = lines.join(marked, ["path", "line"], "left_semi").groupBy("path", "line").agg(F.count(F.lit(1)).alias("n"))
-    copies = like_first.select("path", "line", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
+    like_first = of_marked.select("path", text.alias("line")).join(marked, ["path", "line"], "left_semi")
+    # One row per marked file, kept so that the lines can be used again without another search for it.
+    counted = materialize(like_first.groupBy("path", "line").agg(F.count(F.lit(1)).alias("n")))
+    copies = counted.select("path", "line", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("copy"))
     restored = copies.select("path", F.when(F.col("copy") == 1, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line"))
     return lines.join(marked, ["path", "line"], "left_anti").union(restored)
