@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorewright.functions.timefmt import window_label, window_start
 from scorewright.operators.ingest import with_parsed
+from scorewright.operators.panes import FEW_WINDOWS
+from scorewright.session import materialize
 from scorewright.sources.sinks import CurrentTable
 from scorewright.streaming.state import BATCH, read_all_with_batch, write_batch
 
@@ -99,9 +101,10 @@ class BotFreeTotals:
         spark = batch.sparkSession
         write_batch(batch, self.totals_path, batch_id)
         noted = read_all_with_batch(spark, self.totals_path, batch.schema.simpleString())
-        changed = noted.filter(F.col(BATCH) == batch_id).select("window_start").distinct()
-        latest = noted.join(changed, "window_start", "left_semi").groupBy(*USER_TEAM_KEY).agg(F.max_by("score", BATCH).alias("score"))
-        self.table.put(without_suspects(latest, self.limit), gone=changed)
+        changed = materialize(noted.filter(F.col(BATCH) == batch_id).select("window_start").distinct())
+        windows = F.broadcast(changed) if changed.count() <= FEW_WINDOWS else changed
+        latest = noted.join(windows, "window_start", "left_semi").groupBy(*USER_TEAM_KEY).agg(F.max_by("score", BATCH).alias("score"))
+        self.table.put(without_suspects(materialize(latest), self.limit), gone=changed)
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         window = window_label(window_start(F.col("event_time"), self.window_minutes))
