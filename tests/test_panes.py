@@ -96,6 +96,14 @@ def test_team_script_in_batch(spark):
     assert status == {"on_time": 25, "late": 39, "dropped": 1}
 
 
+def test_counts_of_windows_are_worked_out_once(spark):
+    """Panes and state share the counts, so reading the state adds up no events again."""
+    events = parse_events(spark.createDataFrame(_script(spark), SCHEMA), "data", ["message_id", "publish_time"])
+    state = P.team_panes(events, P.message_arrival()).state
+    assert "Aggregate" not in state._jdf.queryExecution().executedPlan().toString()
+    assert {(r.on_n, r.late_n) for r in state.filter("team = 'a' AND on_n > 0").collect()} == {(25, 39)}
+
+
 def _stream(spark, rows, cuts, scratch):
     """Land the rows as files cut at the given positions and run both leaderboard streams."""
     landing = os.path.join(scratch, "landing")
